@@ -155,3 +155,67 @@ def run_state_changes(spark: SparkSession, root: str) -> DataFrame:
         for t in ("merge_requests", "issues")
     ]
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) for the upserts: stored rows whose key was not fetched,
+# plus the fetched record with the greatest (page, pos) per key.
+def _upsert_sql(table: str, normalized_sql: str) -> str:
+    keys = ", ".join(schemas.KEYS[table])
+    cols = ", ".join(_values(table))
+    match = " AND ".join(f"w.{k} = s.{k}" for k in schemas.KEYS[table])
+    return f"""
+WITH n AS ({normalized_sql}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY page DESC, pos DESC) AS rn
+      FROM n) WHERE rn = 1)
+SELECT DISTINCT {cols} FROM repo_{table} s WHERE NOT EXISTS (SELECT 1 FROM w WHERE {match})
+UNION ALL SELECT {cols} FROM w
+"""
+
+
+def _changes_sql(table: str, normalized_sql: str) -> str:
+    keys = list(schemas.KEYS[table])
+    others = [c for c in _values(table) if c not in keys]
+    on = " AND ".join(f"w.{k} = s.{k}" for k in keys)
+    same = " AND ".join(f"w.{c} IS NOT DISTINCT FROM s.{c}" for c in others)
+    return f"""
+(WITH n AS ({normalized_sql}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY page DESC, pos DESC) AS rn
+      FROM n) WHERE rn = 1),
+s AS (SELECT DISTINCT * FROM repo_{table})
+SELECT '{table}' AS table_name,
+  (SELECT count(*) FROM w WHERE NOT EXISTS (SELECT 1 FROM s WHERE {on})) AS inserted,
+  (SELECT count(*) FROM w JOIN s ON {on} WHERE NOT ({same})) AS updated,
+  (SELECT count(*) FROM w JOIN s ON {on} WHERE {same}) AS unchanged,
+  (SELECT count(*) FROM s WHERE NOT EXISTS (SELECT 1 FROM w WHERE {on})) AS kept)
+"""
+
+
+def _state_sql(table: str, normalized_sql: str) -> str:
+    return f"""
+(WITH n AS ({normalized_sql}),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY project_id, iid ORDER BY page DESC, pos DESC) AS rn
+      FROM n) WHERE rn = 1),
+s AS (SELECT DISTINCT project_id, iid, state FROM repo_{table})
+SELECT '{table}' AS table_name, s.state AS from_state, w.state AS to_state, count(*) AS n
+FROM w JOIN s ON w.project_id = s.project_id AND w.iid = s.iid
+WHERE w.state IS DISTINCT FROM s.state GROUP BY s.state, w.state)
+"""
+
+
+def _normalized(table: str) -> str:
+    from repopulse.operators import normalize as nz
+
+    return getattr(nz, f"NORMALIZE_{table.upper()}_SQL")
+
+
+UPSERT_PROJECTS_SQL = _upsert_sql("projects", _normalized("projects"))
+UPSERT_MEMBERS_SQL = _upsert_sql("members", _normalized("members"))
+UPSERT_COMMITS_SQL = _upsert_sql("commits", _normalized("commits"))
+UPSERT_MERGE_REQUESTS_SQL = _upsert_sql("merge_requests", _normalized("merge_requests"))
+UPSERT_ISSUES_SQL = _upsert_sql("issues", _normalized("issues"))
+SNAPSHOT_CHANGES_SQL = "\nUNION ALL\n".join(
+    _changes_sql(t, _normalized(t)) for t in schemas.TABLE_ORDER
+)
+STATE_CHANGES_SQL = "\nUNION ALL\n".join(
+    _state_sql(t, _normalized(t)) for t in ("merge_requests", "issues")
+)

@@ -18,44 +18,36 @@ from pyspark.sql.types import (
 )
 
 
-def _fields(spec: str) -> StructType:
-    return StructType.fromDDL(spec)
+S, L = StringType(), LongType()
 
 
-PERSON = StructType(
-    [StructField("username", StringType()), StructField("name", StringType())]
-)
+def _fields(*pairs) -> StructType:
+    """A struct of nullable fields from (name, type) pairs."""
+    return StructType([StructField(name, dtype, True) for name, dtype in pairs])
+
+
+PERSON = _fields(("username", S), ("name", S))
 
 PROJECTS = _fields(
-    "project_id BIGINT, name STRING, path_with_namespace STRING, description STRING, "
-    "created_at STRING, default_branch STRING, web_url STRING"
+    ("project_id", L), ("name", S), ("path_with_namespace", S), ("description", S),
+    ("created_at", S), ("default_branch", S), ("web_url", S),
 )
 MEMBERS = _fields(
-    "project_id BIGINT, user_id BIGINT, username STRING, name STRING, access_level BIGINT"
+    ("project_id", L), ("user_id", L), ("username", S), ("name", S), ("access_level", L),
 )
 COMMITS = _fields(
-    "project_id BIGINT, sha STRING, short_id STRING, author_name STRING, "
-    "author_email STRING, committed_date STRING, message STRING, additions BIGINT, "
-    "deletions BIGINT, total BIGINT"
+    ("project_id", L), ("sha", S), ("short_id", S), ("author_name", S), ("author_email", S),
+    ("committed_date", S), ("message", S), ("additions", L), ("deletions", L), ("total", L),
 )
 MERGE_REQUESTS = _fields(
-    "project_id BIGINT, iid BIGINT, title STRING, author_username STRING, "
-    "author_name STRING, state STRING, created_at STRING, merged_at STRING, "
-    "closed_at STRING, source_branch STRING, target_branch STRING, merge_commit_sha STRING"
+    ("project_id", L), ("iid", L), ("title", S), ("author_username", S), ("author_name", S),
+    ("state", S), ("created_at", S), ("merged_at", S), ("closed_at", S),
+    ("source_branch", S), ("target_branch", S), ("merge_commit_sha", S),
 )
-ISSUES = StructType(
-    [
-        StructField("project_id", LongType()),
-        StructField("iid", LongType()),
-        StructField("title", StringType()),
-        StructField("author_username", StringType()),
-        StructField("author_name", StringType()),
-        StructField("assignees", ArrayType(PERSON)),
-        StructField("state", StringType()),
-        StructField("labels", ArrayType(StringType())),
-        StructField("created_at", StringType()),
-        StructField("closed_at", StringType()),
-    ]
+ISSUES = _fields(
+    ("project_id", L), ("iid", L), ("title", S), ("author_username", S), ("author_name", S),
+    ("assignees", ArrayType(PERSON)), ("state", S), ("labels", ArrayType(S)),
+    ("created_at", S), ("closed_at", S),
 )
 
 # Stored tables by logical name, with their keys.
@@ -94,24 +86,23 @@ API_PAGES = StructType(
 # sent in (decimal for numbers, hexadecimal for commit SHAs).
 RAW_RECORDS: dict[str, StructType] = {
     "projects": _fields(
-        "id STRING, name STRING, path_with_namespace STRING, description STRING, "
-        "created_at STRING, default_branch STRING, web_url STRING"
+        ("id", S), ("name", S), ("path_with_namespace", S), ("description", S),
+        ("created_at", S), ("default_branch", S), ("web_url", S),
     ),
-    "members": _fields("id STRING, username STRING, name STRING, access_level BIGINT"),
+    "members": _fields(("id", S), ("username", S), ("name", S), ("access_level", L)),
     "commits": _fields(
-        "id STRING, short_id STRING, author_name STRING, author_email STRING, "
-        "committed_date STRING, message STRING, "
-        "stats STRUCT<additions: BIGINT, deletions: BIGINT, total: BIGINT>"
+        ("id", S), ("short_id", S), ("author_name", S), ("author_email", S),
+        ("committed_date", S), ("message", S),
+        ("stats", _fields(("additions", L), ("deletions", L), ("total", L))),
     ),
     "merge_requests": _fields(
-        "iid STRING, title STRING, author STRUCT<username: STRING, name: STRING>, "
-        "state STRING, created_at STRING, merged_at STRING, closed_at STRING, "
-        "source_branch STRING, target_branch STRING, merge_commit_sha STRING"
+        ("iid", S), ("title", S), ("author", PERSON), ("state", S), ("created_at", S),
+        ("merged_at", S), ("closed_at", S), ("source_branch", S), ("target_branch", S),
+        ("merge_commit_sha", S),
     ),
     "issues": _fields(
-        "iid STRING, title STRING, author STRUCT<username: STRING, name: STRING>, "
-        "assignees ARRAY<STRUCT<username: STRING, name: STRING>>, state STRING, "
-        "labels ARRAY<STRING>, created_at STRING, closed_at STRING"
+        ("iid", S), ("title", S), ("author", PERSON), ("assignees", ArrayType(PERSON)),
+        ("state", S), ("labels", ArrayType(S)), ("created_at", S), ("closed_at", S),
     ),
 }
 

@@ -346,3 +346,41 @@ SELECT fetch_id, resource, project_id, page, attempt, status, fetched_at, copies
   FROM ranked k JOIN ends e ON k.resource = e.resource AND k.project_id IS NOT DISTINCT FROM e.project_id
 ) WHERE reason IS NOT NULL
 """
+
+
+# The four lists fetched for every listed project: resource, path and query.
+# Every list is read with per_page=100 from page 1 until the first empty page.
+PROJECT_REQUESTS = (
+    ("members", "/api/v4/projects/{id}/members/all", ""),
+    ("commits", "/api/v4/projects/{id}/repository/commits", "all=true&with_stats=true"),
+    ("merge_requests", "/api/v4/projects/{id}/merge_requests", "state=all"),
+    ("issues", "/api/v4/projects/{id}/issues", "state=all"),
+)
+PROJECTS_LISTING = ("projects", "/api/v4/projects", "membership=true")
+PAGE_SIZE = 100
+
+
+def project_requests(projects: DataFrame) -> DataFrame:
+    """Four request rows per project id: resource, path and query of each list."""
+    specs = F.array(
+        *[
+            F.struct(
+                F.lit(resource).alias("resource"),
+                F.lit(path.split("{id}")[0]).alias("_head"),
+                F.lit(path.split("{id}")[1]).alias("_tail"),
+                F.lit(query).alias("query"),
+            )
+            for resource, path, query in PROJECT_REQUESTS
+        ]
+    )
+    return projects.select("project_id", F.explode(specs).alias("s")).select(
+        "project_id",
+        "s.resource",
+        F.concat(F.col("s._head"), F.col("project_id").cast("string"), F.col("s._tail")).alias("path"),
+        "s.query",
+    )
+
+
+def plan_project_requests(pages: DataFrame) -> DataFrame:
+    """The request table of the nightly fetch: four lists per listed project."""
+    return project_requests(listed_projects(pages))

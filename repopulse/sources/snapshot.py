@@ -104,6 +104,10 @@ def write_table(df: DataFrame, root: str, name: str) -> None:
     )
 
 
+# Reference SQL (DuckDB): the stored commits, unchanged.
+READ_COMMITS_SQL = "SELECT * FROM repo_commits"
+
+
 def read_snapshot_table(spark: SparkSession, root: str, name: str = "commits") -> DataFrame:
     """Every stored row of one table, checked against its declared schema."""
     return read_table(spark, root, name)
