@@ -10,8 +10,9 @@ null authors.
 
 Everything stays a DataFrame keyed by ``member_key``: the scope is never
 collected to the driver, and every activity table is joined to it with
-equi-joins on ``(project_id, person)``. The username and display-name lookups
-are two separate equi-joins (an OR condition would force a nested loop). The
+equi-joins on ``(project_id, person)``. Username and display-name lookups
+share one equi-join over both lookup texts (an OR condition would force a
+nested loop). The
 identity is a ``min_by`` aggregate, which Spark pre-aggregates per partition,
 so a service account that belongs to a third of all projects does not end up
 as one huge group in one task.
@@ -146,14 +147,30 @@ def _keys_frame(spark: SparkSession, members: DataFrame, keys) -> DataFrame:
 
 
 def resolve_scope(members: DataFrame, keys: Iterable[str] | DataFrame | None = None) -> MemberScope:
-    """Resolve member keys to identities and scope projects (see module docs)."""
+    """Resolve member keys to identities and scope projects (see module docs).
+
+    Every membership is offered under two lookup texts, its username (match
+    kind 0) and its display name (kind 1), so one equi-join finds all
+    candidates of a key; a key then keeps only its best kind, which is the
+    username match whenever one exists.
+    """
     spark = members.sparkSession
     k = _keys_frame(spark, members, keys)
-    m = members.select("project_id", "user_id", "username", "name")
-    by_user = k.join(m, k.member_key == m.username).select("member_key", *m.columns)
-    left = k.join(by_user.select("member_key").distinct(), "member_key", "left_anti")
-    by_name = left.join(m, left.member_key == m.name).select("member_key", *m.columns)
-    matched = by_user.unionByName(by_name)
+    offers = members.select(
+        "project_id",
+        "user_id",
+        "username",
+        "name",
+        F.explode(
+            F.array(
+                F.struct(F.col("username").alias("lookup"), F.lit(0).alias("kind")),
+                F.struct(F.col("name").alias("lookup"), F.lit(1).alias("kind")),
+            )
+        ).alias("o"),
+    ).select("project_id", "user_id", "username", "name", "o.lookup", "o.kind")
+    candidates = k.join(offers, k.member_key == offers.lookup).drop("lookup")
+    best = candidates.groupBy("member_key").agg(F.min("kind").alias("kind"))
+    matched = candidates.join(best, ["member_key", "kind"], "left_semi")
     identities = matched.groupBy("member_key").agg(
         F.min_by(
             F.struct("username", "name"), F.struct("project_id", "user_id")

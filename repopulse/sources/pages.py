@@ -111,14 +111,13 @@ def decoded_pages(pages: DataFrame, resources=None) -> DataFrame:
     return joined.where(keep).drop("_r", "_p")
 
 
-def decode_records(pages: DataFrame, resource: str) -> DataFrame:
-    """One row per record of one resource, parsed against its record schema.
+def parse_records(decoded: DataFrame, resource: str) -> DataFrame:
+    """Records of one resource from decoded pages, parsed against its record schema.
 
     Columns: resource, project_id, page, pos, fetch_id, fetched_at, rec (struct).
     """
     schema = ArrayType(schemas.RAW_RECORDS[resource])
-    used = decoded_pages(pages, [resource])
-    return used.select(
+    return decoded.where(F.col("resource") == resource).select(
         "resource",
         "project_id",
         "page",
@@ -128,12 +127,22 @@ def decode_records(pages: DataFrame, resource: str) -> DataFrame:
     ).select("resource", "project_id", "page", "pos", "fetch_id", "fetched_at", "rec")
 
 
+def decode_records(pages: DataFrame, resource: str) -> DataFrame:
+    """One row per record of one resource (only that resource's pages are read)."""
+    return parse_records(decoded_pages(pages, [resource]), resource)
+
+
 def decode_api_pages(pages: DataFrame) -> DataFrame:
-    """One row per fetched record of every list, with the record's id as sent."""
+    """One row per fetched record of every list, with the record's id as sent.
+
+    The pages are decoded once; each resource then parses its own bodies with
+    its own record schema from that one shuffle.
+    """
+    decoded = decoded_pages(pages)
     parts = None
     for resource in schemas.RESOURCES:
         id_field = schemas.RECORD_ID_FIELD[resource]
-        part = decode_records(pages, resource).select(
+        part = parse_records(decoded, resource).select(
             "resource", "project_id", "page", "pos", "fetch_id",
             F.col(f"rec.{id_field}").alias("record_id"),
         )
@@ -141,13 +150,10 @@ def decode_api_pages(pages: DataFrame) -> DataFrame:
     return parts
 
 
-def listed_projects(pages: DataFrame) -> DataFrame:
+def listed_projects(pages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Distinct ids of the records of the project listing."""
-    return (
-        decode_records(pages, "projects")
-        .select(F.col("rec.id").cast("bigint").alias("project_id"))
-        .distinct()
-    )
+    recs = decode_records(pages, "projects") if decoded is None else parse_records(decoded, "projects")
+    return recs.select(F.col("rec.id").cast("bigint").alias("project_id")).distinct()
 
 
 def distinct_responses(pages: DataFrame) -> DataFrame:
@@ -242,16 +248,17 @@ def sync_fetch_counts(pages: DataFrame) -> DataFrame:
 
     Records repeated on two pages count twice (no deduplication).
     """
-    listed = listed_projects(pages)
+    decoded = decoded_pages(pages)
+    listed = listed_projects(pages, decoded)
     grid = listed.select(
         "project_id", F.explode(F.array(*[F.lit(r) for r in schemas.PROJECT_RESOURCES])).alias("resource")
     )
-    counts = None
-    for resource in schemas.PROJECT_RESOURCES:
-        part = decode_records(pages, resource).groupBy("project_id", "resource").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    counts = (
+        decoded.where(F.col("resource").isin(list(schemas.PROJECT_RESOURCES)))
+        .select("project_id", "resource", F.json_array_length("body").alias("_n"))
+        .groupBy("project_id", "resource")
+        .agg(F.sum("_n").alias("n"))
+    )
     return grid.join(counts, ["project_id", "resource"], "left").select(
         "project_id", "resource", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
