@@ -14,10 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.sources.pages import decode_records
+from repopulse.sources.pages import decode_records, decoded_pages, parse_records
 from repopulse.sources.snapshot import read_api_pages
 
 
+def _records(pages: DataFrame, resource: str, strict: bool) -> DataFrame:
+    if strict:
+        return decode_records(pages, resource)
+    return parse_records(decoded_pages(pages, [resource], strict=False), resource)
+
+
 def _text_or_null(col: str) -> Column:
     """Falsy text becomes null: an empty string, null or an absent field."""
     return F.nullif(F.col(col), F.lit(""))
@@ -27,9 +33,9 @@ def _count_or_zero(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(0)).cast("bigint")
 
 
-def normalize_projects(pages: DataFrame) -> DataFrame:
+def normalize_projects(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Project listing records as stored project rows."""
-    return decode_records(pages, "projects").select(
+    return _records(pages, "projects", strict).select(
         "page",
         "pos",
         F.col("rec.id").cast("bigint").alias("project_id"),
@@ -42,9 +48,9 @@ def normalize_projects(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_members(pages: DataFrame) -> DataFrame:
+def normalize_members(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Member records of each listed project as stored membership rows."""
-    return decode_records(pages, "members").select(
+    return _records(pages, "members", strict).select(
         "project_id",
         "page",
         "pos",
@@ -55,9 +61,9 @@ def normalize_members(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_commits(pages: DataFrame) -> DataFrame:
+def normalize_commits(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Commit records as stored commit rows, line statistics flattened."""
-    return decode_records(pages, "commits").select(
+    return _records(pages, "commits", strict).select(
         "project_id",
         "page",
         "pos",
@@ -73,9 +79,9 @@ def normalize_commits(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_merge_requests(pages: DataFrame) -> DataFrame:
+def normalize_merge_requests(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Merge request records as stored rows, the author flattened."""
-    return decode_records(pages, "merge_requests").select(
+    return _records(pages, "merge_requests", strict).select(
         "project_id",
         "page",
         "pos",
@@ -93,12 +99,12 @@ def normalize_merge_requests(pages: DataFrame) -> DataFrame:
     )
 
 
-def normalize_issues(pages: DataFrame) -> DataFrame:
+def normalize_issues(pages: DataFrame, strict: bool = True) -> DataFrame:
     """Issue records as stored rows: author flattened, assignees trimmed to two fields."""
     def person(a: Column) -> Column:
         return F.struct(a["username"].alias("username"), a["name"].alias("name"))
 
-    return decode_records(pages, "issues").select(
+    return _records(pages, "issues", strict).select(
         "project_id",
         "page",
         "pos",
@@ -123,8 +129,8 @@ NORMALIZERS = {
 }
 
 
-def normalize(pages: DataFrame, table: str) -> DataFrame:
-    return NORMALIZERS[table](pages)
+def normalize(pages: DataFrame, table: str, strict: bool = True) -> DataFrame:
+    return NORMALIZERS[table](pages, strict)
 
 
 # -- jobs over saved pages ------------------------------------------------------

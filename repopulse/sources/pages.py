@@ -82,15 +82,26 @@ def list_ends(used: DataFrame) -> DataFrame:
     )
 
 
-def decoded_pages(pages: DataFrame, resources=None) -> DataFrame:
-    """Used responses of pages up to each list's end, failing on broken lists."""
+def decoded_pages(pages: DataFrame, resources=None, strict: bool = True) -> DataFrame:
+    """Used responses of pages up to each list's end, failing on broken lists.
+
+    With ``strict=False`` (a fetch still in progress) nothing fails: failed
+    responses are skipped and a list without an empty page yet keeps all the
+    pages seen so far.
+    """
     if resources is not None:
         pages = pages.where(F.col("resource").isin(list(resources)))
+    if not strict:
+        pages = pages.where(is_ok("status"))
     used = used_responses(pages)
     ends = list_ends(used).select(
         F.col("resource").alias("_r"), F.col("project_id").alias("_p"), "end_page"
     )
     joined = used.join(ends, _same_list(used, ends), "left")
+    if not strict:
+        return joined.where(
+            F.col("end_page").isNull() | (F.col("page") <= F.col("end_page"))
+        ).drop("_r", "_p")
     where = F.concat(
         F.lit("list "), F.col("resource"), F.lit(" of project "),
         F.coalesce(F.col("project_id").cast("string"), F.lit("(listing)")),
