@@ -161,3 +161,14 @@ def test_commits_per_author_and_per_day_sum_to_total(snap):
     total = rows(rp.activity_totals(snap), "commits")[0][0]
     assert sum(r[1] for r in rows(rp.commits_per_author(snap.commits), "author_name", "commits")) == total
     assert sum(r[1] for r in rows(rp.commits_per_day(snap.commits), "day", "commits")) == total
+
+
+def test_report_bundles_write_every_section(spark, snap, scratch):
+    import os
+
+    from repopulse.plans import pages_bundle
+
+    p = {r.section: r.rows for r in pages_bundle.project_report(spark, snap, os.path.join(scratch, "p"), [1, 3]).collect()}
+    assert p["details"] == 2 and p["members"] == 5 and p["commit_log"] == 3 and p["merge_request_states"] == 7
+    m = {r.section: r.rows for r in pages_bundle.member_report(spark, snap, os.path.join(scratch, "m"), ["ana", "Sam Lee"]).collect()}
+    assert m["summary"] == 2 and m["commit_log"] == 5 and m["project_stats"] == 4
