@@ -9,7 +9,7 @@ its username, inside the scope projects only; a null identity field matches
 null authors.
 
 Everything stays a DataFrame keyed by ``member_key``: the scope is never
-collected to the driver, and every activity table is joined to it with
+collected to the Spark driver, and every activity table is joined to it with
 equi-joins on ``(project_id, person)``. Username and display-name lookups
 share one equi-join over both lookup texts (an OR condition would force a
 nested loop). The

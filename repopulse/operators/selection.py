@@ -60,7 +60,7 @@ def restrict_to_ids(df: DataFrame, ids: Iterable[int] | DataFrame | None) -> Dat
 
     ``ids`` may be a small Python collection (an IN list the scan can prune on)
     or a DataFrame with a ``project_id`` column, which is joined as a semi join
-    so that repeated ids never multiply rows and no id list reaches the driver.
+    so that repeated ids never multiply rows and no id list reaches the Spark driver.
     """
     if ids is None:
         return df
