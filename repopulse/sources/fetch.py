@@ -2,9 +2,12 @@
 
 The fetch is a Spark job over a request table: one row per list (resource,
 project_id, path, query). Lists are read in rounds; each round asks every
-still-open list for its next ``pages_per_round`` pages at once, so a project
-with thousands of commit pages is spread over many tasks instead of one long
-sequential loop, and many small projects share tasks. A list closes at its
+still-open list for its next pages at once, so a project with thousands of
+commit pages is spread over many tasks instead of one long sequential loop,
+and many small projects share tasks. The first round asks for two pages (most
+lists end there) and every later round doubles, up to ``max_pages_per_round``:
+a list of n pages takes O(log n) rounds and at most about twice the requests
+it needs. A list closes at its
 first empty page; pages fetched past it are kept as saved responses and
 ignored by the decoding rules. Every round appends its responses to ``out``
 (the saved ``api_pages`` layout), so a stopped fetch keeps what it got.
@@ -72,8 +75,8 @@ def http_transport(
     return lambda requests: requests.mapInPandas(call, out_schema)
 
 
-def _page_requests(open_lists: DataFrame, pages_per_round: int) -> DataFrame:
-    pages = F.sequence(F.col("next_page").cast("int"), (F.col("next_page") + F.lit(pages_per_round - 1)).cast("int"))
+def _page_requests(open_lists: DataFrame, count: int) -> DataFrame:
+    pages = F.sequence(F.col("next_page").cast("int"), (F.col("next_page") + F.lit(count - 1)).cast("int"))
     return open_lists.select(
         "resource", "project_id", "path", "query", F.explode(pages).alias("page")
     )
@@ -84,8 +87,9 @@ def fetch_lists(
     lists: DataFrame,
     transport: Transport,
     out: str,
-    pages_per_round: int = 4,
-    max_rounds: int = 100_000,
+    first_pages: int = 2,
+    max_pages_per_round: int = 64,
+    max_rounds: int = 10_000,
     partitions: int | None = None,
 ) -> None:
     """Fetch every list of ``lists`` (resource, project_id, path, query) into ``out``.
@@ -96,8 +100,9 @@ def fetch_lists(
     """
     open_lists = lists.select("resource", "project_id", "path", "query", F.lit(1).alias("next_page"))
     n = partitions or spark.sparkContext.defaultParallelism
+    count = first_pages
     for _ in range(max_rounds):
-        requests = _page_requests(open_lists, pages_per_round).repartition(n)
+        requests = _page_requests(open_lists, count).repartition(n)
         round_dir = os.path.join(out, f"round={_round_id(spark, out)}")
         transport(requests).write.mode("errorifexists").parquet(round_dir)
         got = spark.read.schema(schemas.API_PAGES).parquet(round_dir)
@@ -109,8 +114,9 @@ def fetch_lists(
         ended = used.where(F.col("empty")).groupBy("resource", "project_id").agg(F.min("page").alias("end"))
         key = (open_lists.resource == ended.resource) & open_lists.project_id.eqNullSafe(ended.project_id)
         still_open = open_lists.join(ended, key, "left_anti").select(
-            "resource", "project_id", "path", "query", (F.col("next_page") + pages_per_round).alias("next_page")
+            "resource", "project_id", "path", "query", (F.col("next_page") + count).alias("next_page")
         )
+        count = min(count * 2, max_pages_per_round)
         open_dir = os.path.join(out, "_open", round_dir.rsplit("=", 1)[1])
         still_open.write.mode("errorifexists").parquet(open_dir)
         open_lists = spark.read.parquet(open_dir)
@@ -128,9 +134,7 @@ def _round_id(spark: SparkSession, out: str) -> int:
     return sum(1 for s in fs.listStatus(path) if s.getPath().getName().startswith("round="))
 
 
-def fetch_api_pages(
-    spark: SparkSession, transport: Transport, out: str, pages_per_round: int = 4
-) -> DataFrame:
+def fetch_api_pages(spark: SparkSession, transport: Transport, out: str) -> DataFrame:
     """Fetch the project listing, then the four lists of every listed project.
 
     Returns the saved responses under ``out`` (the ``api_pages`` layout).
@@ -139,7 +143,7 @@ def fetch_api_pages(
     listing = spark.createDataFrame(
         [(resource, None, path, query)], "resource STRING, project_id BIGINT, path STRING, query STRING"
     )
-    fetch_lists(spark, listing, transport, out, pages_per_round)
+    fetch_lists(spark, listing, transport, out)
     saved = spark.read.schema(schemas.API_PAGES).parquet(out)
-    fetch_lists(spark, pg.plan_project_requests(saved), transport, out, pages_per_round)
+    fetch_lists(spark, pg.plan_project_requests(saved), transport, out)
     return spark.read.schema(schemas.API_PAGES).parquet(out)
