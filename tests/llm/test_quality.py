@@ -1,0 +1,60 @@
+"""Quality measures against a brute-force count over small texts."""
+
+import re
+from collections import Counter
+
+from repopulse.llm import quality
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+#: Made up for the test: junk, repeats, odd blanks and ordinary prose.
+TEXTS = [
+    None,
+    "",
+    " \t\x0b\n",
+    "a b c d e a b c d e",
+    "x " * 40,
+    "one line\none line\n \none line\r\nother",
+    "# * $ % & | < > ## words joined by a non-breaking　blank",
+    "The house by the river is old and the garden behind it was planted long ago for a friend.",
+    "the cat sat on the mat and the dog lay on the rug while the cat sat on the mat and slept",
+]
+
+
+def brute_force(text):
+    text = text or ""
+    words = WORD.findall(text)
+    grams = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    count = Counter(grams)
+    covered = {i + k for i, gram in enumerate(grams) if count[gram] > 1 for k in range(5)}
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    symbols = sum(text.count(c) for c in "#*$%&|<>")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def test_measures_match_brute_force(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality.judge(docs).collect()}
+    for doc_id, text in enumerate(TEXTS):
+        r = rows[doc_id]
+        want = brute_force(text)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, text
+        assert r.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0])
+    assert rows[7].kept and not rows[4].kept and not rows[0].kept
+
+
+def test_each_threshold_decides(spark):
+    docs = spark.createDataFrame([(1, TEXTS[7], "clash")], "doc_id long, text string, n_words string")
+    passed = quality.measures(docs).select(quality.verdict().alias("ok")).first().ok
+    for rule in quality.THRESHOLDS:
+        value = quality.measures(docs).first()[rule.measure]
+        stricter = quality.Threshold(rule.measure, least=value + 1)
+        assert not quality.measures(docs).select(quality.verdict((stricter,)).alias("ok")).first().ok
+    assert passed
+    assert quality.judge(docs.limit(0)).collect() == []
+
+
+def test_no_python_in_the_plan(spark):
+    docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
+    plan = quality.judge(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Exchange" not in plan
