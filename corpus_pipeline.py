@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm import byte_bpe, quality
+from repopulse.llm import byte_bpe, quality_rules
 from repopulse.llm.common import read_documents, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return quality_rules.judge(docs).where("kept").select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from repopulse.llm import quality
+from repopulse.llm import quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -34,7 +34,7 @@ def brute_force(text):
 
 def test_measures_match_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    rows = {r.doc_id: r for r in quality.judge(docs).collect()}
+    rows = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
     for doc_id, text in enumerate(TEXTS):
         r = rows[doc_id]
         want = brute_force(text)
@@ -45,16 +45,16 @@ def test_measures_match_brute_force(spark):
 
 def test_each_threshold_decides(spark):
     docs = spark.createDataFrame([(1, TEXTS[7], "clash")], "doc_id long, text string, n_words string")
-    passed = quality.measures(docs).select(quality.verdict().alias("ok")).first().ok
-    for rule in quality.THRESHOLDS:
-        value = quality.measures(docs).first()[rule.measure]
-        stricter = quality.Threshold(rule.measure, least=value + 1)
-        assert not quality.measures(docs).select(quality.verdict((stricter,)).alias("ok")).first().ok
+    passed = quality_rules.measures(docs).select(quality_rules.verdict().alias("ok")).first().ok
+    for rule in quality_rules.THRESHOLDS:
+        value = quality_rules.measures(docs).first()[rule.measure]
+        stricter = quality_rules.Threshold(rule.measure, least=value + 1)
+        assert not quality_rules.measures(docs).select(quality_rules.verdict((stricter,)).alias("ok")).first().ok
     assert passed
-    assert quality.judge(docs.limit(0)).collect() == []
+    assert quality_rules.judge(docs.limit(0)).collect() == []
 
 
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
-    plan = quality.judge(docs)._jdf.queryExecution().executedPlan().toString()
+    plan = quality_rules.judge(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
