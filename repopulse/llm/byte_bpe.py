@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -35,11 +36,14 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces remembered in a task, pieces encoded by one query, and characters of text
-#: cut into pieces at a time. They bound memory, not results.
-REMEMBERED = 600_000
-TOGETHER = 50_000
-CHARS_AT_ONCE = 4_000_000
+#: A blank that does not start a word; texts without one can be cut before every blank.
+LOOSE_BLANK = re.compile(r" (?:\s|$)")
+
+#: Strings remembered in a task, pieces encoded by one query, and characters of text
+#: handled at a time. They bound memory, not results.
+REMEMBERED = 300_000
+TOGETHER = 20_000
+CHARS_AT_ONCE = 1_000_000
 
 #: ``pair`` packs the rank and the place of a pair into one number, so the least is the leftmost of lowest rank.
 ENCODE_SQL = """
@@ -97,7 +101,7 @@ class BpeCodec:
         self.split = regex.compile(SPLIT)
         self.first_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._store("merges", merge_table(ranks))
         ids = pa.array(list(ranks.values()), pa.int32())
         self._store("vocabulary", pa.table({"id": ids, "hex": [token.hex() for token in ranks]}))
@@ -107,8 +111,26 @@ class BpeCodec:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of ``pieces`` as little-endian 32-bit integers."""
+    def _cut(self, text: str) -> list[str]:
+        """``text`` in strings that no piece reaches across.
+
+        The split pattern takes a blank together with the word that it starts,
+        so words with their blanks can be looked up before they are cut further.
+        """
+        if LOOSE_BLANK.search(text):
+            return self.split.findall(text)
+        first, *rest = text.split(" ")
+        return [first, *[f" {word}" for word in rest]]
+
+    def _learn(self, strings: list[str]) -> None:
+        """Remember the ids of ``strings``, cut into pieces, as little-endian 32-bit integers."""
+        cut = [self.split.findall(string) for string in strings]
+        self._merge([p for p in {p for pieces in cut for p in pieces} if p not in self.known])
+        for string, pieces in zip(strings, cut, strict=True):
+            self.known[string] = b"".join(map(self.known.__getitem__, pieces))
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Remember the ids of single pieces."""
         unmerged = []
         for piece in pieces:
             whole = self.ranks.get(piece.encode())
@@ -134,10 +156,10 @@ class BpeCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian unsigned 32-bit integers."""
-        cut = [self.split.findall(text) for text in texts]
-        self._learn(list({piece for pieces in cut for piece in pieces if piece not in self.known}))
-        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        while len(self.known) > REMEMBERED:  # the latest go first: frequent pieces come early
+        cut = [self._cut(text) for text in texts]
+        self._learn(list({part for parts in cut for part in parts if part not in self.known}))
+        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        while len(self.known) > REMEMBERED:  # the latest go first: frequent words come early
             self.known.popitem()
         return ids
 
@@ -176,10 +198,14 @@ def _portions(values: list, limit: int) -> Iterator[list]:
         yield part
 
 
-def _mapped(df: DataFrame, source: str, target: str, ranks: dict[bytes, int], work: str, empty) -> DataFrame:
-    """``df`` with the binary column ``target`` that the codec's method ``work`` makes of ``source``."""
-    kept = df.select(*[c for c in df.columns if c.lower() != target.lower()])
-    schema = StructType([*kept.schema.fields, StructField(target, BinaryType())])
+def _mapped(
+    df: DataFrame, ranks: dict[bytes, int], source: str, made: list[str], work: Callable[[BpeCodec, list], list]
+) -> DataFrame:
+    """``df`` with the binary columns ``made``, which ``work`` returns for values of ``source``."""
+    replaced = {name.lower() for name in made}
+    kept = df.select(*[c for c in df.columns if c == source or c.lower() not in replaced])
+    schema = StructType([*kept.schema.fields, *[StructField(name, BinaryType()) for name in made]])
+    empty = b"" if isinstance(kept.schema[source].dataType, BinaryType) else ""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +214,8 @@ def _mapped(df: DataFrame, source: str, target: str, ranks: dict[bytes, int], wo
             at = 0
             values = [empty if v is None else v for v in batch.column(source).to_pylist()]
             for part in _portions(values, CHARS_AT_ONCE):
-                made = pa.array(getattr(codec, work)(part), pa.binary())
-                columns = [*batch.slice(at, len(part)).columns, made]
+                found = [pa.array(column, pa.binary()) for column in work(codec, part)]
+                columns = [*batch.slice(at, len(part)).columns, *found]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
                 at += len(part)
 
@@ -198,21 +224,27 @@ def _mapped(df: DataFrame, source: str, target: str, ranks: dict[bytes, int], wo
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each text, as little-endian unsigned 32-bit integers."""
-    return _mapped(docs, text, ids, ranks, "encode", "")
+    return _mapped(docs, ranks, text, [ids], lambda codec, texts: [codec.encode(texts)])
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the token ids of each row stand for."""
-    return _mapped(docs, ids, out, ranks, "decode", b"")
+    return _mapped(docs, ranks, ids, [out], lambda codec, lists: [codec.decode(lists)])
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``doc_id``, the number of tokens and digests of the ids and of the decoded bytes.
 
     ``ranks_path`` defaults to the multilingual ranks in the folder TOKENIZER_DIR.
+    One Python step encodes and decodes, so a task holds the tables once.
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    both = decode(encode(docs.select("doc_id", "text"), ranks), ranks)
+
+    def both_ways(codec: BpeCodec, texts: list[str]) -> list[list[bytes]]:
+        ids = codec.encode(texts)
+        return [ids, codec.decode(ids)]
+
+    both = _mapped(docs.select("doc_id", "text"), ranks, "text", ["token_ids", "decoded"], both_ways)
     return both.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),

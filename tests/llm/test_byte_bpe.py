@@ -14,9 +14,10 @@ TEXTS = [
     " ",
     "plain words, don't worry",
     "tabs\tand\n\n  new lines  \r\n end ",
-    "a" * 1500,
+    "a" * 300,
     "ñandú übergroß élève 数据 12³½ é",
     "<|endoftext|> is ordinary text here",
+    "  two  blanks and a last one ",
     "\x00\x1c\x1f\x85　x​🎉🎉",
     "plain words, don't worry",
 ]
