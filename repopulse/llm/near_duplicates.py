@@ -7,10 +7,10 @@ the time by which all places are filled are never drawn. Two signatures agree
 in a place with the probability Jaccard similarity of the documents.
 
 Documents with the same words are one node. Nodes that share a band of the
-signature are compared on their whole texts: first all with one of the band's
-nodes, then those still outside that node's class with the rest. So a large
-group of copies costs a comparison per copy, and no pair of different classes
-that shares a band goes unchecked.
+signature are compared on their whole texts: in a few rounds with one node of
+the band, a new one each time, then the pairs still in different classes. So a
+large group of copies costs a few comparisons per copy, and no pair of
+different classes that shares a band goes unchecked.
 
 Defined results: texts without a word are alike to nothing; texts of fewer
 than five words have one shingle; rows with one id are one document; a null id
@@ -33,6 +33,8 @@ from repopulse.llm.components import components
 WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+#: Rounds in which a band's nodes are compared with one of them, before the pairs still apart are.
+HEADS = 4
 PLACES = BANDS * ROWS
 
 
@@ -134,6 +136,26 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` (band, node) with the class that each node is in by now."""
+    rows = members.join(found, "node", "left")
+    return rows.select("band", "node", F.coalesce("component", "node").alias("class"))
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """Every pair (a, b) of nodes that share a band and are in different classes.
+
+    Pairs are sought from the nodes outside the band's largest class only, so a
+    band whose nodes are nearly all in one class gives few.
+    """
+    sizes = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("class", "n").alias("main"), F.count("*").alias("classes"))
+    rows = placed.join(largest.where("classes > 1"), "band")
+    outside = rows.where("class <> main").select("band", F.col("node").alias("b"), F.col("class").alias("class_b"))
+    pairs = rows.join(outside, "band").where("class <> class_b and (class = main or node < b)")
+    return pairs.select(F.col("node").alias("a"), "b").distinct()
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """(id, class_id, node) for every row of ``docs``; a class is named by its smallest id."""
     signed = staged(_signed(docs.select(id_key(F.col("doc_id")).alias("id"), "text")), "signatures")
@@ -141,27 +163,21 @@ def classes(docs: DataFrame) -> DataFrame:
     nodes = staged(worded.groupBy("words").agg(F.min("id").alias("node")), "nodes")
     of_node = worded.join(nodes, "words").where("id = node")
     banded = staged(of_node.select("node", F.explode("bands").alias("band")).distinct(), "bands")
-    shared = banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    members = staged(banded.join(shared.select("band", "head"), "band"), "shared-bands")
+    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = staged(banded.join(shared.select("band"), "band"), "shared-bands")
     wanted = members.select("node").distinct()
     texts = staged(of_node.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text"), "texts")
 
-    with_head = members.where("node > head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = staged(_alike(with_head, texts), "links-to-heads")
-    found = components(links)
-
-    def placed(rows: DataFrame, node: str, into: str) -> DataFrame:
-        known = found.select(F.col("node").alias(node), F.col("component").alias("_into"))
-        return rows.join(known, node, "left").withColumn(into, F.coalesce("_into", node)).drop("_into")
-
-    sorted_in = staged(placed(placed(members, "node", "class"), "head", "head_class"), "band-classes")
-    outside = sorted_in.where("class <> head_class").select("band", F.col("node").alias("b"), F.col("class").alias("class_b"))
-    rest = sorted_in.select("band", F.col("node").alias("a"), F.col("class").alias("class_a"), "head", "head_class")
-    across = rest.join(outside, "band").where(
-        "class_a <> class_b and a <> head and (class_a = head_class or a < b)"
-    )
-    more = staged(_alike(across.select("a", "b").distinct(), texts), "links-across")
-    joined = components(links.unionAll(more))
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    placed = members.withColumn("class", F.col("node"))
+    for _ in range(HEADS):
+        ends = placed.groupBy("band").agg(F.min("class").alias("low"), F.max_by("node", "class").alias("head"), F.max("class").alias("high"))
+        with_head = placed.join(ends.where("low < high"), "band").where("class <> high")
+        links = links.unionAll(staged(_alike(with_head.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), texts), "links"))
+        joined = components(links)
+        placed = staged(_placed(members, joined), "placed")
+    links = links.unionAll(staged(_alike(_apart(placed), texts), "links"))
+    joined = components(links)
     named = nodes.join(joined, "node", "left").select(
         "words", F.col("node").alias("node"), F.coalesce("component", "node").alias("class_id")
     )
