@@ -17,7 +17,6 @@ column named ``n_lines`` or ``n_dropped`` is replaced.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,11 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from repopulse.llm.common import BLANKS, free_name, id_key, read_documents, staged
-from repopulse.session import fresh_dir
+from repopulse.llm.sorted_runs import SortedRuns, in_batches
 
 LEAST_CHARS = 10
 BATCHES = 4
-FAN_IN = 2
 RUN_COLUMNS = "line binary, owner long"
 
 
@@ -44,51 +42,6 @@ def line_keys(text: str) -> list[bytes | None]:
     return keys
 
 
-class SortedRuns:
-    """The stored runs, by level; each is a bucketed table under the shared work folder."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[str]] = []
-
-    def _write(self, rows: DataFrame) -> str:
-        name = f"line_run_{uuid.uuid4().hex}"
-        placed = rows.repartition(self.buckets, "line").write.bucketBy(self.buckets, "line").sortBy("line")
-        placed.option("path", fresh_dir(self.spark, "line-run")).saveAsTable(name)
-        return name
-
-    def tables(self) -> list[DataFrame]:
-        return [self.spark.table(name) for level in self.levels for name in level]
-
-    def add(self, batch: DataFrame) -> None:
-        """Store the lines of ``batch`` (line, owner) that no run holds yet."""
-        new = batch
-        for run in self.tables():
-            new = new.join(run, "line", "left_anti")
-        self._place(self._write(new), 0)
-
-    def _place(self, name: str, level: int) -> None:
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(name)
-        if len(self.levels[level]) > FAN_IN:
-            merged, self.levels[level] = self.levels[level], []
-            rows = self.spark.table(merged[0])
-            for other in merged[1:]:
-                rows = rows.unionAll(self.spark.table(other))
-            self._place(self._write(rows), level + 1)
-            for old in merged:
-                self.spark.sql(f"DROP TABLE {old}")
-
-    def rows(self) -> DataFrame:
-        """Every stored line with its owner."""
-        rows = self.spark.createDataFrame([], RUN_COLUMNS)
-        for run in self.tables():
-            rows = rows.unionAll(run)
-        return rows
-
-
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """(line, owner) for every line of ``docs`` (owner, text) that is long enough."""
 
@@ -109,15 +62,8 @@ def line_owners(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """(line, owner): the smallest id among the documents that hold each line."""
     owned = docs.select(id_key(F.col("doc_id")).alias("owner"), "text")
     lines = staged(_hashed_lines(owned), "line-hashes")
-    shares = [k / batches for k in range(1, batches)]
-    ends = lines.agg(F.percentile_approx("owner", shares).alias("ends")).first().ends or []
-    runs = SortedRuns(docs.sparkSession)
-    for low, high in zip([None, *ends], [*ends, None], strict=True):
-        batch = lines
-        if low is not None:
-            batch = batch.where(F.col("owner") > low)
-        if high is not None:
-            batch = batch.where(F.col("owner") <= high)
+    runs = SortedRuns(docs.sparkSession, "line", RUN_COLUMNS)
+    for batch in in_batches(lines, "owner", batches):
         runs.add(batch.groupBy("line").agg(F.min("owner").alias("owner")))
     return runs.rows()
 
