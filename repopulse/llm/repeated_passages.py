@@ -32,6 +32,8 @@ from repopulse.llm.sorted_runs import SortedRuns, in_batches
 
 LENGTH = 400
 BATCHES = 4
+#: Texts of one anchor whose strings are compared in one piece.
+TEXTS_TOGETHER = 1_000
 _PLACE = np.uint64(2**31 - 1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -112,23 +114,71 @@ def _repeated_anchors(suffixes: DataFrame, batches: int) -> DataFrame:
 
 
 def _single_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(body, place, string): a digest of each string of ``length`` bytes in the wanted texts."""
-    asked = wanted.groupBy("row").agg(F.collect_list(F.struct("first", "last", "body")).alias("asked"))
+    """The strings of ``length`` bytes in the wanted texts, as packed hashes with their places.
+
+    An anchor's strings are dealt to ``slices`` rows by hash, so equal strings meet
+    and an anchor with very many texts is spread.
+    """
+    part = F.struct("anchor", "slices", "first", "last", "body")
+    asked = wanted.groupBy("row").agg(F.collect_list(part).alias("asked"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for text, parts in zip(batch.column("text").to_pylist(), batch.column("asked").to_pylist(), strict=True):
-                raw, bodies, places, strings = text.encode(), [], [], []
-                for part in parts:
-                    count = part["last"] - part["first"] + 1
-                    bodies += [part["body"]] * count
-                    places += range(count)
-                    starts = range(part["first"], part["last"] + 1)
-                    strings += [xxhash.xxh3_128_digest(raw[i : i + length]) for i in starts]
-                columns = [pa.array(bodies, pa.binary()), pa.array(places, pa.int64()), pa.array(strings, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["body", "place", "string"])
-
-    return docs.join(asked, "row").select("text", "asked").mapInArrow(cut, "body binary, place long, string binary")
+                raw = text.encode()
+                for p in parts:
+                    starts = range(p["first"], p["last"] + 1)
+                    strings = np.array([xxhash.xxh3_64_intdigest(raw[i : i + length]) for i in starts], np.uint64)
+                    dealt = strings % np.uint64(p["slices"])
+                    for k in np.unique(dealt):
+                        at = np.flatnonzero(dealt == k)
+                        packed = strings[at].tobytes(), at.astype(np.int32).tobytes()
+                        rows.append((p["anchor"], int(k), p["body"], *packed))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "slice", "body", "strings", "places"])
+
+    schema = "anchor long, slice long, body binary, strings binary, places binary"
+    return docs.join(asked, "row").select("text", "asked").mapInArrow(cut, schema)
+
+
+def _common_places(strings: DataFrame) -> DataFrame:
+    """(anchor, body, places): the places in each text whose string another text of the anchor holds."""
+
+    def judge(rows: pa.Table) -> pa.RecordBatch:
+        packed = rows.column("strings").to_pylist()
+        owner = np.repeat(np.arange(len(packed)), [len(x) // 8 for x in packed])
+        string = np.frombuffer(b"".join(packed), np.uint64)
+        place = np.frombuffer(b"".join(rows.column("places").to_pylist()), np.int32)
+        anchor = rows.column("anchor").to_numpy()[owner]
+        order = np.lexsort((string, anchor))
+        same = (string[order][1:] == string[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
+        twice = np.zeros(len(order), bool)
+        twice[order[1:]] |= same
+        twice[order[:-1]] |= same
+        ends = np.searchsorted(owner[twice], np.arange(len(packed) + 1)).astype(np.int32)
+        places = pa.ListArray.from_arrays(pa.array(ends), pa.array(place[twice].astype(np.int64)))
+        columns = [rows.column(name).combine_chunks() for name in ("anchor", "body")]
+        return pa.RecordBatch.from_arrays([*columns, places], names=["anchor", "body", "places"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the rows of the last anchor and slice, which may go on
+        for batch in batches:
+            for start in range(0, len(batch), 2_000):
+                rows = pa.Table.from_batches([*held, batch.slice(start, 2_000)])
+                keys = [rows.column(name).to_numpy() for name in ("anchor", "slice")]
+                going_on = (keys[0] == keys[0][-1]) & (keys[1] == keys[1][-1])
+                done = int(np.argmax(going_on))
+                if done:
+                    yield judge(rows.slice(0, done))
+                held = rows.slice(done).to_batches()
+        if held:
+            yield judge(pa.Table.from_batches(held))
+
+    together = strings.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
+    found = together.mapInArrow(compare, "anchor long, body binary, places array<long>")
+    return found.where("size(places) > 0").groupBy("anchor", "body").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def repeated_strings(docs: DataFrame, length: int, batches: int) -> DataFrame:
@@ -140,11 +190,10 @@ def repeated_strings(docs: DataFrame, length: int, batches: int) -> DataFrame:
         "anchored-texts",
     )
     differing = texts.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1")
-    wanted = texts.join(differing, "anchor", "left_semi").select("body", "at.*")
-    strings = staged(_single_strings(docs, wanted, length), "strings")
-    common = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    places = strings.join(common, "string", "left_semi").groupBy("body").agg(F.collect_set("place").alias("places"))
-    spans = texts.join(places, "body", "left").select(
+    slices = F.ceil(F.col("bodies") / TEXTS_TOGETHER).alias("slices")
+    wanted = texts.join(differing.select("anchor", slices), "anchor").select("anchor", "slices", "body", "at.*")
+    places = _common_places(_single_strings(docs, wanted, length))
+    spans = texts.join(places, ["anchor", "body"], "left").select(
         F.col("anchor"), "body", F.when(F.col("n") > 1, F.lit(None)).otherwise(F.coalesce("places", F.array())).alias("places")
     )
     hits = twice.join(spans, ["anchor", "body"]).where("places is null or size(places) > 0")

@@ -25,7 +25,8 @@ def brute_force(texts, length):
 
 
 @pytest.mark.parametrize("batches", [1, 4])
-def test_matches_brute_force(spark, batches):
+def test_matches_brute_force(spark, batches, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TEXTS_TOGETHER", 3)
     draw = random.Random(batches)
 
     def noise(n):
