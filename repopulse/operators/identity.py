@@ -23,7 +23,6 @@ from repopulse.functions.text import fold
 from repopulse.session import checkpoint_root
 from repopulse.sources.snapshot import read_table
 
-MAX_ROUNDS = 64
 
 
 def identity_graph(commits: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,19 +79,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(moved.unionByName(centre))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``group_id`` (smallest node of its component) for every node."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
     current = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         star = _small_star(_large_star(current)).checkpoint()
         unchanged = star.exceptAll(current).isEmpty() and current.exceptAll(star).isEmpty()
         current = star
         if unchanged:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = current.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("group_id"))
     return nodes.join(labels, nodes.node == labels.u, "left").select(
         "node", F.coalesce(F.col("group_id"), F.col("node")).alias("group_id")

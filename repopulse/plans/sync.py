@@ -12,14 +12,16 @@ Steps:
    the new snapshot (``_quarantine``, ``_fetch_counts``).
 4. Report the row count of every new table, read back from what was written.
 
-``out`` must be a new folder: the snapshot being read is never written, so a
-failed run leaves it untouched, and running again on the same inputs into
+``out`` must be a new folder. Tables are written to an unfinished folder beside
+it, which gets its name once all are complete and is removed if any step fails.
+The snapshot being read is never written, so a failed run leaves it untouched, and running again on the same inputs into
 another folder gives identical tables.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +42,21 @@ QUARANTINE_DIR = "_quarantine"
 FETCH_COUNTS_DIR = "_fetch_counts"
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, found = _file_system(spark, path)
+    return fs.exists(found)
+
+
+def _publish(spark: SparkSession, unfinished: str, out: str) -> None:
+    """Give a complete snapshot its name; until then no reader sees it."""
+    fs, made = _file_system(spark, unfinished)
+    if not fs.rename(made, _file_system(spark, out)[1]):
+        raise OSError(f"{unfinished} could not be renamed to {out}")
 
 
 def stage_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -63,11 +75,18 @@ def nightly_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
         raise FileExistsError(f"{out} already exists; a sync writes a new snapshot folder")
     raw = read_api_pages(spark, root)
     pages = stage_pages(spark, raw)
-    for table in schemas.TABLE_ORDER:
-        new = upsert(read_table(spark, root, table), normalize(pages, table), table)
-        write_table(new, out, table)
-    pg.quarantine_bad_responses(raw).write.parquet(os.path.join(out, QUARANTINE_DIR))
-    pg.sync_fetch_counts(pages).write.parquet(os.path.join(out, FETCH_COUNTS_DIR))
+    unfinished = f"{out.rstrip('/')}.unfinished-{uuid.uuid4().hex}"
+    try:
+        for table in schemas.TABLE_ORDER:
+            new = upsert(read_table(spark, root, table), normalize(pages, table), table)
+            write_table(new, unfinished, table)
+        pg.quarantine_bad_responses(raw).write.parquet(os.path.join(unfinished, QUARANTINE_DIR))
+        pg.sync_fetch_counts(pages).write.parquet(os.path.join(unfinished, FETCH_COUNTS_DIR))
+        _publish(spark, unfinished, out)
+    except Exception:
+        fs, made = _file_system(spark, unfinished)
+        fs.delete(made, True)
+        raise
     return table_row_counts_of({t: read_table(spark, out, t) for t in schemas.TABLE_ORDER})
 
 
@@ -80,7 +99,11 @@ def run_decode_api_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
-    return pg.quarantine_bad_responses(read_api_pages(spark, root))
+    """Write the unused responses of ``root`` to the shared work folder and return them."""
+    out = os.path.join(fresh_dir(spark, "quarantine"), QUARANTINE_DIR)
+    found = pg.quarantine_bad_responses(read_api_pages(spark, root))
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 def run_fetch_resume_point(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage intermediate tables write there, so every
     executor can read what another wrote and a lost executor loses nothing.
-    When the session names no folder (a local run or a test), a private one
-    is created and registered as the checkpoint folder.
+    When a session on one machine names no folder, a private one is created
+    and registered as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="repopulse-checkpoints-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

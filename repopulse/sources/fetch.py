@@ -39,6 +39,8 @@ Transport = Callable[[DataFrame], DataFrame]
 
 REQUEST_COLUMNS = ("resource", "project_id", "path", "query", "page")
 TOKEN_ENV = "REPOPULSE_API_TOKEN"
+#: The status saved for a request that got no HTTP answer.
+NO_ANSWER = 0
 
 
 def http_transport(
@@ -54,10 +56,10 @@ def http_transport(
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         token = os.environ.get(token_env, "")
         for batch in batches:
-            rows = []
             for r in batch.itertuples(index=False):
                 sep = "&" if r.query else ""
                 url = f"{base_url}{r.path}?{r.query}{sep}per_page={pg.PAGE_SIZE}&page={r.page}"
+                rows = []
                 for attempt in range(1, attempts + 1):
                     req = urllib.request.Request(url, headers={"PRIVATE-TOKEN": token})
                     try:
@@ -65,12 +67,14 @@ def http_transport(
                             status, body = resp.status, resp.read().decode("utf-8")
                     except urllib.error.HTTPError as err:
                         status, body = err.code, err.read().decode("utf-8", "replace")
+                    except OSError as err:  # no answer: refused, reset or timed out
+                        status, body = NO_ANSWER, str(err)
                     rows.append((fetch_id, r.resource, r.project_id, r.page, attempt, status,
                                  dt.datetime.now(dt.timezone.utc), body))
-                    if status != 429 and status < 500:
+                    if status not in (429, NO_ANSWER) and status < 500:
                         break
                     time.sleep(min(2 ** attempt, 30))
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+                yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
     return lambda requests: requests.mapInPandas(call, out_schema)
 
@@ -89,7 +93,6 @@ def fetch_lists(
     out: str,
     first_pages: int = 2,
     max_pages_per_round: int = 64,
-    max_rounds: int = 10_000,
     partitions: int | None = None,
 ) -> None:
     """Fetch every list of ``lists`` (resource, project_id, path, query) into ``out``.
@@ -101,7 +104,7 @@ def fetch_lists(
     open_lists = lists.select("resource", "project_id", "path", "query", F.lit(1).alias("next_page"))
     n = partitions or spark.sparkContext.defaultParallelism
     count = first_pages
-    for _ in range(max_rounds):
+    while True:
         requests = _page_requests(open_lists, count).repartition(n)
         round_dir = os.path.join(out, f"round={_round_id(spark, out)}")
         transport(requests).write.mode("errorifexists").parquet(round_dir)
@@ -122,7 +125,6 @@ def fetch_lists(
         open_lists = spark.read.parquet(open_dir)
         if open_lists.isEmpty():
             return
-    raise RuntimeError(f"lists still open after {max_rounds} rounds")
 
 
 def _round_id(spark: SparkSession, out: str) -> int:

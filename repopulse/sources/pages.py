@@ -110,6 +110,7 @@ def decoded_pages(pages: DataFrame, resources=None, strict: bool = True) -> Data
         where, F.lit(" page "), F.col("page").cast("string"), F.lit(" failed with HTTP "),
         F.coalesce(F.col("status").cast("string"), F.lit("?")),
     )
+    no_list = F.concat(where, F.lit(" page "), F.col("page").cast("string"), F.lit(" holds no list of records"))
     keep = (
         F.when(
             F.col("end_page").isNull(),
@@ -117,6 +118,7 @@ def decoded_pages(pages: DataFrame, resources=None, strict: bool = True) -> Data
         )
         .when(F.col("page") > F.col("end_page"), F.lit(False))
         .when(~is_ok("status"), F.raise_error(failed_page))
+        .when(F.json_array_length("body").isNull(), F.raise_error(no_list))
         .otherwise(F.lit(True))
     )
     return joined.where(keep).drop("_r", "_p")

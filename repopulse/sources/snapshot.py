@@ -92,8 +92,25 @@ class Snapshot:
         return getattr(self, name)
 
 
-def read_snapshot(spark: SparkSession, root: str) -> Snapshot:
-    return Snapshot(**{name: read_table(spark, root, name) for name in schemas.TABLE_ORDER})
+class StoredSnapshot:
+    """The tables of a snapshot folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_FILES:
+            raise AttributeError(name)
+        opened = read_table(self._spark, self._root, name)
+        setattr(self, name, opened)
+        return opened
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+
+def read_snapshot(spark: SparkSession, root: str) -> StoredSnapshot:
+    return StoredSnapshot(spark, root)
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:

@@ -26,12 +26,13 @@ from repopulse.operators.normalize import normalize_commits
 from repopulse.operators.upsert import upsert, winning_records
 from repopulse.session import fresh_dir
 from repopulse.sources.pages import is_ok, used_responses
-from repopulse.sources.snapshot import read_parquet_checked, read_table, write_table
+from repopulse.sources.snapshot import API_PAGES_FILE, read_parquet_checked, read_table, write_table
 from repopulse.streaming.common import (
     committed_versions,
     read_latest,
     run_until_caught_up,
     stream_files,
+    table_pattern,
     version_path,
     write_version,
 )
@@ -83,5 +84,5 @@ def compact_commit_table(spark: SparkSession, stored: DataFrame, work: str, out:
 def run_stream_commit_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the saved responses of ``root`` into its stored commits; return the final table."""
     work = fresh_dir(spark, "stream-commit-upsert")
-    run_until_caught_up(start_commit_upsert(spark, root, work, glob="api_pages.parquet"))
+    run_until_caught_up(start_commit_upsert(spark, table_pattern(root, API_PAGES_FILE), work, glob="*"))
     return compact_commit_table(spark, read_table(spark, root, "commits"), work, f"{work}/table")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 
 def stream_files(
-    spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet", max_files: int = 1
+    spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet", max_files: int = 1_000
 ) -> DataFrame:
     """A stream over the Parquet files landing in ``folder`` (matching ``glob``)."""
     return (
@@ -26,6 +26,11 @@ def stream_files(
     )
 
 
+def table_pattern(root: str, file: str) -> str:
+    """A pattern for exactly the table ``file`` of ``root``, stored as one file or as a folder of part files."""
+    return f"{root.rstrip('/')}/{file[:-1]}[{file[-1]}]"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

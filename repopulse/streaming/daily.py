@@ -15,7 +15,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from repopulse import schemas
 from repopulse.functions.columns import day_of
 from repopulse.session import fresh_dir
-from repopulse.streaming.common import read_latest, run_until_caught_up, stream_files, write_version
+from repopulse.sources.snapshot import TABLE_FILES
+from repopulse.streaming.common import read_latest, run_until_caught_up, stream_files, table_pattern, write_version
 
 DAILY_SCHEMA = StructType([StructField("day", StringType()), StructField("commits", LongType())])
 
@@ -41,6 +42,7 @@ def start_commits_per_day(
 def run_stream_commits_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily counts over the stored commits of ``root`` until caught up."""
     work = fresh_dir(spark, "stream-commits-per-day")
-    q = start_commits_per_day(spark, root, f"{work}/out", f"{work}/checkpoint", glob="repo_commits.parquet")
+    table = table_pattern(root, TABLE_FILES["commits"])
+    q = start_commits_per_day(spark, table, f"{work}/out", f"{work}/checkpoint", glob="*")
     run_until_caught_up(q)
     return read_latest(spark, f"{work}/out", DAILY_SCHEMA)

@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from repopulse import schemas
 from repopulse.session import fresh_dir
 from repopulse.sources.pages import is_ok
-from repopulse.streaming.common import read_latest, run_until_caught_up, stream_files, write_version
+from repopulse.sources.snapshot import API_PAGES_FILE
+from repopulse.streaming.common import read_latest, run_until_caught_up, stream_files, table_pattern, write_version
 
 PROGRESS_SCHEMA = StructType(
     [
@@ -59,7 +60,8 @@ def start_fetch_progress(
 def run_stream_fetch_progress(spark: SparkSession, root: str) -> DataFrame:
     """Run the monitor over the saved responses of ``root`` until caught up."""
     work = fresh_dir(spark, "stream-fetch-progress")
-    q = start_fetch_progress(spark, root, f"{work}/out", f"{work}/checkpoint", glob="api_pages.parquet")
+    table = table_pattern(root, API_PAGES_FILE)
+    q = start_fetch_progress(spark, table, f"{work}/out", f"{work}/checkpoint", glob="*")
     run_until_caught_up(q)
     return read_latest(spark, f"{work}/out", PROGRESS_SCHEMA)
 

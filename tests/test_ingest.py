@@ -202,3 +202,49 @@ def test_export_with_no_match(spark, scratch):
     m = export.export_bundle(spark, snap.commits, snap.merge_requests, out, f, exported_at=T0).first()
     assert (m.total_commits, m.total_merge_requests, m.filter_username, m.filter_project_id) == (0, 0, "nobody", None)
     assert export.read_export(spark, out)["commits"].count() == 0
+
+
+@pytest.mark.parametrize("body", ['[{"id": 1, "na', '{"message": "busy"}', '[{"iid": "not a number"}]'])
+def test_malformed_body_leaves_no_new_snapshot(spark, scratch, body):
+    """The bodies are made up for the test: cut off, an object, and a wrongly typed field."""
+    root = os.path.join(scratch, "stored")
+    good = [response("projects", None, 1, [{"id": 1, "name": "alpha"}]), response("projects", None, 2, [], seconds=1)]
+    bad = [response("issues", 1, 1, body, seconds=2), response("issues", 1, 2, [], seconds=3)]
+    _write_snapshot(spark, golden.snapshot(spark), root, good + bad)
+    with pytest.raises(Exception):
+        sync.nightly_sync(spark, root, os.path.join(scratch, "new"))
+    assert os.listdir(scratch) == ["stored"]
+
+
+def test_requests_without_an_answer_are_tried_again(spark, monkeypatch):
+    import urllib.request
+
+    import pandas as pd
+
+    from repopulse.sources import fetch
+
+    calls = []
+
+    class Answer:
+        status = 200
+        __enter__ = lambda self: self
+        __exit__ = lambda self, *error: None
+        read = lambda self: b"[]"
+
+    def urlopen(request, timeout):
+        calls.append(request.full_url)
+        if len(calls) == 1:
+            raise TimeoutError("timed out")
+        return Answer()
+
+    class Requests:
+        def mapInPandas(self, call, schema):
+            row = {"resource": "issues", "project_id": 4, "path": "/projects/4/issues", "query": "scope=all", "page": 2}
+            return call(iter([pd.DataFrame([row, row])]))
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(fetch.time, "sleep", lambda seconds: None)
+    answers = fetch.http_transport("http://service")(Requests())
+    assert next(answers)["status"].tolist() == [fetch.NO_ANSWER, 200] and len(calls) == 2
+    assert next(answers)["status"].tolist() == [200]
+    assert calls[0] == "http://service/projects/4/issues?scope=all&per_page=100&page=2"

@@ -67,3 +67,15 @@ def test_daily_counts_match_batch(spark, sf001):
     got = daily.run_stream_commits_per_day(spark, sf001)
     want = daily.daily_counts(read_table(spark, sf001, "commits"))
     assert same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_streams_read_tables_of_several_files(spark, sf001, scratch):
+    root = os.path.join(scratch, "snapshot")
+    read_table(spark, sf001, "commits").repartition(3).write.parquet(os.path.join(root, "repo_commits.parquet"))
+    read_api_pages(spark, sf001).repartition(4).write.parquet(os.path.join(root, "api_pages.parquet"))
+    read_table(spark, sf001, "commits").limit(5).write.parquet(os.path.join(root, "repo_commits.parquet-old"))
+    stored, pages = read_table(spark, root, "commits"), read_api_pages(spark, root)
+    assert same_rows(spark_rows(daily.run_stream_commits_per_day(spark, root)), spark_rows(daily.daily_counts(stored)))
+    assert same_rows(spark_rows(progress.run_stream_fetch_progress(spark, root)), spark_rows(progress.fetch_progress(pages)))
+    want = up.upsert(stored, normalize(pages, "commits"), "commits")
+    assert same_rows(spark_rows(commit_upsert.run_stream_commit_upsert(spark, root)), spark_rows(want))
