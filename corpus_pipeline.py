@@ -27,9 +27,14 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality rules keep."""
+    """The documents that the quality rules keep.
+
+    The verdicts are written first: a filter on them would otherwise be moved
+    below the projection and compute every measure anew wherever it is used.
+    """
     marked = docs.select(F.struct(*docs.columns).alias("_row"), "text")
-    return quality_rules.judge(marked).where("kept").select("_row.*")
+    judged = staged(quality_rules.judge(marked).select("_row", "kept"), "verdicts")
+    return judged.where("kept").select("_row.*")
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
