@@ -22,17 +22,20 @@ def _hang(links: DataFrame) -> DataFrame:
     return hung.unionAll(lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
 
 
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node hangs on one node only, which hangs on none."""
+    tops = stars.select(F.col("a").alias("node"), "b").unionAll(stars.select("b", "b"))
+    return not tops.groupBy("node").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low < high").count()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), both long; a component is its smallest node."""
     down = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    stars, seen = staged(links.where("a <> b").select(*down).distinct(), "links"), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = state
+    stars = staged(links.where("a <> b").select(*down).distinct(), "links")
+    while not _settled(stars):
         both = stars.unionAll(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         hung = both.where("b > a").join(large, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         own = large.where("low < a").select("a", F.col("low").alias("b"))
-        stars = staged(_hang(hung.unionAll(own).distinct()), "stars")
+        stars = staged(_hang(hung.unionAll(own)), "stars")
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))

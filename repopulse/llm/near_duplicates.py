@@ -7,10 +7,12 @@ the time by which all places are filled are never drawn. Two signatures agree
 in a place with the probability Jaccard similarity of the documents.
 
 Documents with the same words are one node. Nodes that share a band of the
-signature are compared on their whole texts: in a few rounds with one node of
-the band, a new one each time, then the pairs still in different classes. So a
-large group of copies costs a few comparisons per copy, and no pair of
-different classes that shares a band goes unchecked.
+signature are first compared, on their whole texts, with one node of the band,
+which joins a large group of copies at a comparison per copy and band. Where a
+band still holds several classes, its nodes get a longer signature of one bit a
+place. These are compared in blocks, and then the texts of nodes in different
+classes whose bits differ little. Many documents that share a passage share
+bands too; blocks rule out their pairs without making a row for each.
 
 Defined results: texts without a word are alike to nothing; texts of fewer
 than five words have one shingle; rows with one id are one document; a null id
@@ -33,9 +35,12 @@ from repopulse.llm.components import components
 WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-#: Rounds in which a band's nodes are compared with one of them, before the pairs still apart are.
-HEADS = 4
 PLACES = BANDS * ROWS
+#: Length of the signature of bits, and the most bits that may differ before texts are compared:
+#: at the least similarity 205 differ on average, and over 256 in one of 10,000 pairs.
+BITS, MOST_DIFFERING = 2_048, 256
+#: Nodes of a band that one step compares with as many others.
+BLOCK = 256
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -136,24 +141,57 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
-    """``members`` (band, node) with the class that each node is in by now."""
-    rows = members.join(found, "node", "left")
-    return rows.select("band", "node", F.coalesce("component", "node").alias("class"))
+def _sketched(texts: DataFrame) -> DataFrame:
+    """(node, sketch) for every row of ``texts`` (node, text): a bit for each place of a long signature."""
+    place = np.arange(BITS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = (signature(*shingles(text)[:2], BITS) for text in batch.column("text").to_pylist())
+            bits = [np.packbits(_scramble(owners + place) >> np.uint64(63) > 0).tobytes() for owners in signed]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bits, pa.binary())], names=["node", "sketch"])
+
+    return texts.select("node", "text").mapInArrow(sketch, "node long, sketch binary")
+
+
+def _close(nodes: pa.Table) -> pa.RecordBatch:
+    """The nodes (a, b) of two blocks that are in different classes and whose bits differ little."""
+    node, kind, own, low, high = (nodes.column(c).to_numpy() for c in ("node", "class", "own", "low", "high"))
+    words = np.frombuffer(b"".join(nodes.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1).T
+    one, two = own == low, own == high
+    differing = np.bitwise_count(words[:, one, None] ^ words[:, None, two]).sum(0, dtype=np.uint16)
+    i, j = np.nonzero((differing <= MOST_DIFFERING) & (kind[one][:, None] != kind[two]))
+    return pa.RecordBatch.from_arrays([pa.array(node[one][i]), pa.array(node[two][j])], names=["a", "b"])
 
-def _apart(placed: DataFrame) -> DataFrame:
-    """Every pair (a, b) of nodes that share a band and are in different classes.
 
-    Pairs are sought from the nodes outside the band's largest class only, so a
-    band whose nodes are nearly all in one class gives few.
-    """
-    sizes = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max_by("class", "n").alias("main"), F.count("*").alias("classes"))
-    rows = placed.join(largest.where("classes > 1"), "band")
-    outside = rows.where("class <> main").select("band", F.col("node").alias("b"), F.col("class").alias("class_b"))
-    pairs = rows.join(outside, "band").where("class <> class_b and (class = main or node < b)")
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
+def _apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair (a, b) of nodes that share a band of ``placed`` (band, node, class), are in
+    different classes and have sketches that differ little."""
+    several = placed.groupBy("band").agg(
+        F.min("class").alias("least"), F.max("class").alias("greatest"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+    )
+    open_bands = staged(placed.join(several.where("least < greatest").select("band", "blocks"), "band"), "open-bands")
+    sketches = staged(_sketched(texts.join(open_bands.select("node").distinct(), "node", "left_semi")), "sketches")
+    rows = open_bands.join(sketches, "node")
+    own = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    key = ["band", "low", "high"]
+    dealt = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class", "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last two blocks, which may go on
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            keys = np.stack([rows.column(name).to_numpy() for name in key])
+            starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
+            for start, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                yield _close(rows.slice(start, end - start))
+            held = rows.slice(starts[-1]).to_batches()
+        if held:
+            yield _close(pa.Table.from_batches(held))
+
+    found = dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -166,18 +204,16 @@ def classes(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = staged(banded.join(shared.select("band"), "band"), "shared-bands")
     wanted = members.select("node").distinct()
-    texts = staged(of_node.join(wanted, "node", "left_semi").dropDuplicates(["node"]).select("node", "text"), "texts")
-
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    placed = members.withColumn("class", F.col("node"))
-    for _ in range(HEADS):
-        ends = placed.groupBy("band").agg(F.min("class").alias("low"), F.max_by("node", "class").alias("head"), F.max("class").alias("high"))
-        with_head = placed.join(ends.where("low < high"), "band").where("class <> high")
-        links = links.unionAll(staged(_alike(with_head.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), texts), "links"))
-        joined = components(links)
-        placed = staged(_placed(members, joined), "placed")
-    links = links.unionAll(staged(_alike(_apart(placed), texts), "links"))
+    kept = of_node.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    texts = staged(kept.select("node", "text"), "texts")
+
+    with_head = members.join(shared.select("band", F.col("high").alias("a")), "band").where("node < a")
+    links = _alike(with_head.select("a", F.col("node").alias("b")).distinct(), texts)
     joined = components(links)
+    placed = members.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+    pairs = staged(_apart(placed, texts), "pairs")
+    stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    joined = components(stars.unionAll(_alike(pairs, texts)))
     named = nodes.join(joined, "node", "left").select(
         "words", F.col("node").alias("node"), F.coalesce("component", "node").alias("class_id")
     )

@@ -71,3 +71,14 @@ def test_components_of_chains_and_stars(spark):
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     want = {i: 100 for i in range(101, 141)} | {i: 7 for i in range(200, 261)}
     assert {r.node: r.component for r in found} == want
+
+
+def test_documents_that_share_a_passage_stay_apart(spark, monkeypatch):
+    """Bands of many texts that share three quarters of their words, in several blocks; two pairs are alike."""
+    monkeypatch.setattr(nd, "BLOCK", 8)
+    passage = [f"shared{i}" for i in range(75)]
+    texts = [" ".join(passage + [f"own{n}x{i}" for i in range(25)]) for n in range(300)]
+    texts += [texts[n] + " another" for n in (5, 299)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.id: row.class_id for row in nd.classes(docs).collect()}
+    assert found == {n: n for n in range(300)} | {300: 5, 301: 299}
