@@ -8,8 +8,8 @@ in a place with the probability Jaccard similarity of the documents.
 
 Documents with the same words are one node. Nodes that share a band of the
 signature are first compared, on their whole texts, with one node of the band,
-which joins a large group of copies at a comparison per copy and band. Where a
-band still holds several classes, its nodes get a longer signature of one bit a
+which joins a large group of copies at a comparison per copy and band. Where the
+others of a band are still in several classes, they get a longer signature of one bit a
 place. These are compared in blocks, and then the texts of nodes in different
 classes whose bits differ little. Many documents that share a passage share
 bands too; blocks rule out their pairs without making a row for each.
@@ -210,7 +210,8 @@ def classes(docs: DataFrame) -> DataFrame:
     with_head = members.join(shared.select("band", F.col("high").alias("a")), "band").where("node < a")
     links = _alike(with_head.select("a", F.col("node").alias("b")).distinct(), texts)
     joined = components(links)
-    placed = members.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+    others = with_head.select("band", "node")  # each has been compared with its band's head
+    placed = others.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
     pairs = staged(_apart(placed, texts), "pairs")
     stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
     joined = components(stars.unionAll(_alike(pairs, texts)))
