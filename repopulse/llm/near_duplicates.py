@@ -142,26 +142,35 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
-    """(node, sketch) for every row of ``texts`` (node, text): a bit for each place of a long signature."""
+    """(node, bands, sketch) for every row of ``texts`` (node, text, bands): a bit for each place of a long signature."""
     place = np.arange(BITS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = (signature(*shingles(text)[:2], BITS) for text in batch.column("text").to_pylist())
             bits = [np.packbits(_scramble(owners + place) >> np.uint64(63) > 0).tobytes() for owners in signed]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bits, pa.binary())], names=["node", "sketch"])
+            columns = [batch.column("node"), batch.column("bands"), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "bands", "sketch"])
 
-    return texts.select("node", "text").mapInArrow(sketch, "node long, sketch binary")
+    return texts.select("node", "text", "bands").mapInArrow(sketch, "node long, bands array<long>, sketch binary")
 
 
 def _close(nodes: pa.Table) -> pa.RecordBatch:
-    """The nodes (a, b) of two blocks that are in different classes and whose bits differ little."""
+    """The nodes (a, b) of two blocks that are in different classes and whose bits differ little.
+
+    A pair that shares several bands is given in the first of them only.
+    """
     node, kind, own, low, high = (nodes.column(c).to_numpy() for c in ("node", "class", "own", "low", "high"))
     words = np.frombuffer(b"".join(nodes.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1).T
     one, two = own == low, own == high
     differing = np.bitwise_count(words[:, one, None] ^ words[:, None, two]).sum(0, dtype=np.uint16)
-    i, j = np.nonzero((differing <= MOST_DIFFERING) & (kind[one][:, None] != kind[two]))
-    return pa.RecordBatch.from_arrays([pa.array(node[one][i]), pa.array(node[two][j])], names=["a", "b"])
+    once = (low[0] < high[0]) | (node[one][:, None] < node[two])
+    i, j = np.nonzero((differing <= MOST_DIFFERING) & (kind[one][:, None] != kind[two]) & once)
+    i, j = np.flatnonzero(one)[i], np.flatnonzero(two)[j]
+    bands = nodes.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), BANDS)
+    shared = (bands[i] == bands[j]).argmax(1)
+    new = bands[i, shared] == nodes.column("band")[0].as_py()
+    return pa.RecordBatch.from_arrays([pa.array(node[i[new]]), pa.array(node[j[new]])], names=["a", "b"])
 
 
 def _apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
@@ -176,7 +185,7 @@ def _apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
     own = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     key = ["band", "low", "high"]
-    dealt = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class", "sketch")
+    dealt = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class", "bands", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # the last two blocks, which may go on
@@ -190,8 +199,7 @@ def _apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
         if held:
             yield _close(pa.Table.from_batches(held))
 
-    found = dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -205,7 +213,7 @@ def classes(docs: DataFrame) -> DataFrame:
     members = staged(banded.join(shared.select("band"), "band"), "shared-bands")
     wanted = members.select("node").distinct()
     kept = of_node.join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    texts = staged(kept.select("node", "text"), "texts")
+    texts = staged(kept.select("node", "text", "bands"), "texts")
 
     with_head = members.join(shared.select("band", F.col("high").alias("a")), "band").where("node < a")
     links = _alike(with_head.select("a", F.col("node").alias("b")).distinct(), texts)
