@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Long words that mix letters and digits are candidates. Each is described by
+Long strings that mix letters and digits are candidates, each of a word that
+holds several, as addresses and compact JSON do. Each is described by
 its length, the changes between kinds of character, how much of it dictionary
 words cover, whether it looks like a path, and the words before it. A random
 forest trained on labelled findings then tells secrets from commit hashes,
@@ -21,7 +22,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9_+/=.\-]{16,}"
+#: A long string; equals signs belong to it as padding at its end only, elsewhere they assign.
+CANDIDATE = r"[A-Za-z0-9_+/.\-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=.\-]))?"
+#: What may open a value after its name.
+OPENING = r"""["'`(\[{<\\]+$"""
 LEAST_CHARS = 16
 NEAR = 3
 #: Words that name a secret when they stand before it, and words that name something else.
@@ -39,19 +43,34 @@ FEATURES = (
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, word_index, before, candidate) for every long word with a letter and a digit."""
+    """(doc_id, word_index, before, candidate) for every long string with a letter and a digit.
+
+    A word holds as many candidates as it has such strings. ``before`` is the text near each: the
+    words before its own word, or the string before it in the same word, and what lies between.
+    """
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
-    place = lambda w, i: F.when(F.length(w) >= LEAST_CHARS, i)
+
+    def place(w: Column, i: Column) -> Column:
+        earlier = F.slice("words", F.greatest(i - NEAR + 1, F.lit(1)), F.least(i, F.lit(NEAR)))
+        spot = F.struct(i.alias("word_index"), F.array_join(earlier, " ").alias("earlier"), w.alias("word"))
+        return F.when(F.length(w) >= LEAST_CHARS, spot)
+
     split = docs.select("doc_id", words.alias("words"))
-    long = split.withColumn("at", F.filter(F.transform("words", place), lambda i: i.isNotNull()))
-    before = F.slice("words", F.greatest(F.col("i") - NEAR + 1, F.lit(1)), F.least(F.col("i"), F.lit(NEAR)))
-    rows = long.select("doc_id", "words", F.explode("at").alias("i")).select(
-        "doc_id",
-        F.col("i").alias("word_index"),
-        F.array_join(before, " ").alias("before"),
-        F.regexp_extract(F.get("words", F.col("i")), CANDIDATE, 0).alias("candidate"),
+    long = split.select("doc_id", F.inline(F.filter(F.transform("words", place), lambda x: x.isNotNull())))
+    # Words hold no blanks, so blanks can part the strings from what lies between: every second piece is a string.
+    pieces = F.split(F.regexp_replace("word", f"({CANDIDATE})", " $1 "), " ")
+    parted = long.select("doc_id", "word_index", "earlier", pieces.alias("pieces")).where("size(pieces) > 1")
+
+    def judged(k: Column) -> Column:
+        between = F.regexp_replace(F.get("pieces", k - 1), OPENING, "")
+        ahead = F.when(k == 1, F.concat("earlier", F.lit(" "))).otherwise(F.get("pieces", k - 2))
+        near = F.btrim(F.regexp_replace(F.concat(ahead, between), "[ ,;&?]+", " "))
+        return F.struct(F.substring_index(near, " ", -NEAR).alias("before"), F.get("pieces", k).alias("candidate"))
+
+    strings = F.transform(F.sequence(F.lit(1), F.size("pieces") - 2, F.lit(2)), judged)
+    return parted.select("doc_id", "word_index", F.inline(strings)).where(
+        "candidate rlike '[0-9]' and candidate rlike '[A-Za-z]'"
     )
-    return rows.where("candidate rlike '[0-9]' and candidate rlike '[A-Za-z]'")
 
 
 def describe(found: DataFrame) -> DataFrame:

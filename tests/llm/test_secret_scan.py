@@ -29,3 +29,29 @@ def test_forest_tells_secrets_from_hashes_and_paths(spark):
     assert sum(rows[k] == bool(y) for k, (_, _, y) in enumerate(held_out)) >= 0.95 * len(held_out)
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     assert secret_scan.scan(docs.limit(0), model).collect() == []
+
+
+def test_every_string_of_a_word_is_judged(spark):
+    """Addresses and compact JSON; the hashes are made up for the test."""
+    one, two = (hashlib.md5(k).hexdigest() for k in (b"1", b"2"))
+    texts = [
+        f"see https://example.com/cb?access_token={one}",
+        f'{{"user":"0123456789abcdef","api_key":"{one}"}}',
+        ";".join(["token=" + one, "a_rather_long_name=" + two] * 500),
+        f'the token = "{one}"',
+        "padded QUJDREVGR0hJSktMTU5PUA1==",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {k: [] for k in range(len(texts))}
+    for r in secret_scan.candidates(docs).collect():
+        found[r.doc_id].append((r.before, r.candidate))
+    assert found[0] == [("//example.com/cb access_token=", one)]
+    assert found[1] == [('{"user":', "0123456789abcdef"), ('0123456789abcdef" "api_key":', one)]
+    assert [c for _, c in found[2]] == [one, two] * 500
+    assert all(before.endswith("=") for before, _ in found[2])
+    assert found[3] == [("the token =", one)]
+    assert found[4] == [("padded", "QUJDREVGR0hJSktMTU5PUA1==")]
+    schema = "before string, candidate string, is_secret int"
+    model = secret_scan.train(spark.createDataFrame(list(findings(range(80))), schema))
+    secrets = {(r.doc_id, r.candidate) for r in secret_scan.scan(docs, model).where("is_secret").collect()}
+    assert {(0, one), (1, one), (2, one), (3, one)} <= secrets
