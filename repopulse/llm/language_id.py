@@ -6,8 +6,11 @@ turns the responses into languages. A filter holds a weight per byte value and
 place, so a response is a sum of table lookups. A text's answer is the mean
 over all its windows, so whole texts count, however long.
 
-The network is trained in numpy on the Spark driver, on windows of at most
-``TRAINING_ROWS`` labelled documents; ids, sources and labels are no inputs.
+The network is trained in numpy on the Spark driver. Each labelled document
+offers one window, and windows that are the same count once, so many copies of
+a text weigh as one. Of every language about ``LANGUAGE_ROWS`` windows are
+taken, or all if it has fewer; these are repeated up to ``LEAST_ROWS``, so that
+a rare language is learnt too. Ids and sources are no inputs.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 and so is every text if no labelled document is there to learn from; repeated
@@ -17,18 +20,21 @@ rows are judged alike; a null id is never held out and never learnt from.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from repopulse.llm.common import read_documents
+from repopulse.llm.common import read_documents, staged
 
-TRAINING_ROWS = 4_000
+#: Distinct windows to learn from, and how many rows a language has at least once its windows are repeated.
+LANGUAGE_ROWS = 1_000
+LEAST_ROWS = 100
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -112,17 +118,35 @@ def train(rows: np.ndarray, languages: list[str], answers: np.ndarray) -> ByteNe
     return net
 
 
-def fit(labelled: DataFrame, limit: int = TRAINING_ROWS) -> ByteNetwork | None:
-    """A network trained on one window of each of at most ``limit`` rows of ``labelled`` (text, lang)."""
+def training_rows(labelled: DataFrame, wanted: int = LANGUAGE_ROWS) -> list[Row]:
+    """(part, lang): about ``wanted`` distinct windows of each language of ``labelled`` (text, lang).
+
+    Windows are drawn by hash, each with the odds that its language's count gives, so no language
+    has to be ordered in one place.
+    """
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     part = F.substring("text", start.cast("int"), F.lit(WINDOW))
     known = labelled.where("lang is not null and text rlike '\\\\p{L}'").select(part.alias("part"), "lang")
-    sample = known.orderBy(F.xxhash64("part"), "lang").limit(limit).collect()
+    distinct = staged(known.distinct(), "windows")
+    counts = distinct.groupBy("lang").agg(F.count("*").alias("n"))
+    odds = {r.lang: wanted / r.n for r in counts.collect() if r.n > wanted}
+    share = F.pmod(F.xxhash64("part", "lang"), F.lit(2**32)) / 2**32
+    limits = F.create_map(*[F.lit(x) for pair in odds.items() for x in pair]) if odds else None
+    drawn = distinct if limits is None else distinct.where(share < F.coalesce(limits[F.col("lang")], F.lit(1.0)))
+    return sorted(drawn.collect(), key=lambda r: (r.lang, r.part))
+
+
+def fit(labelled: DataFrame) -> ByteNetwork | None:
+    """A network trained on windows of every language of ``labelled`` (text, lang)."""
+    sample = training_rows(labelled)
     if not sample:
         return None
-    languages = sorted({r.lang for r in sample})
+    count = Counter(r.lang for r in sample)
+    languages = sorted(count)
     answers = np.array([languages.index(r.lang) for r in sample])
-    return train(np.stack([windows(r.part)[0] for r in sample]), languages, answers)
+    times = np.array([-(-LEAST_ROWS // count[r.lang]) for r in sample])
+    rows = np.stack([windows(r.part)[0] for r in sample])
+    return train(np.repeat(rows, times, axis=0), languages, np.repeat(answers, times))
 
 
 def _has_letter(text: str) -> bool:
