@@ -32,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     The verdicts are written first: a filter on them would otherwise be moved
     below the projection and compute every measure anew wherever it is used.
     """
-    marked = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    marked = docs.select(F.struct(*docs.columns).alias("_row"), "text", *[c for c in docs.columns if c.lower() == "lang"])
     judged = staged(quality_rules.judge(marked).select("_row", "kept"), "verdicts")
     return judged.where("kept").select("_row.*")
 

@@ -5,6 +5,10 @@ derives ratios from the counts, and ``verdict`` turns the threshold table into
 a single boolean column. There is no user function, no shuffle and no state:
 each document is judged on its own, whole text.
 
+The share of function words is judged only where ``lang`` names a language whose
+words are listed and the text is long enough to hold some; other texts, and
+tables without ``lang``, pass that rule.
+
 Defined results: a null text has no words and fails; an empty table gives an
 empty result; repeated rows are judged alike; an input column named like an
 output column is replaced by it.
@@ -23,6 +27,10 @@ from repopulse.llm.common import BLANKS, read_documents
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 
+#: Languages of the function words below, and the fewest words at which their least share means a whole word.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+STOP_WORDS_FROM = 50
+
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in is that for with on was are as by from this or an be at it "
@@ -38,18 +46,22 @@ STOP_WORD_FORMS = sorted({form for w in STOP_WORDS for form in (w, w.capitalize(
 
 @dataclass(frozen=True)
 class Threshold:
-    """A measure and the range, both ends included, in which a text passes."""
+    """A measure and the range, both ends included, in which a text passes.
+
+    ``where`` names a boolean column; texts for which it is false pass.
+    """
 
     measure: str
     least: float | None = None
     most: float | None = None
+    where: str | None = None
 
 
 THRESHOLDS = (
     Threshold("n_words", least=10, most=10_000_000),
     Threshold("mean_word_chars", least=2, most=20),
     Threshold("symbols_per_word", most=0.1),
-    Threshold("stop_word_share", least=0.02),
+    Threshold("stop_word_share", least=0.02, where="stop_words_expected"),
     Threshold("dup_line_share", most=0.3),
 )
 
@@ -98,12 +110,16 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     def size(items: Column) -> Column:
         return F.size(items).cast("long")
 
+    named = [F.col(c) for c in docs.columns if c.lower() == "lang"]
+    language = F.lower(F.regexp_extract(named[0].cast("string"), "^[A-Za-z]+", 0)) if named else F.lit("")
+    listed = F.coalesce(language.isin(*STOP_WORD_LANGUAGES), F.lit(False))
     split = docs.withColumns({"_words": words, "_lines": F.transform(lines, lambda x: F.xxhash64(x))})
     hashed = split.withColumns(
         {
             "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
             "n_words": size(F.col("_words")),
             "n_stop_words": size(F.filter("_words", lambda w: w.isin(STOP_WORD_FORMS))),
+            "stop_words_expected": listed & (size(F.col("_words")) >= STOP_WORDS_FROM),
             "word_chars": F.length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"),
             "n_text_lines": size(F.col("_lines")),
@@ -125,10 +141,11 @@ def verdict(thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Column:
     """True where every measure lies in its range; a measure without a value passes."""
     passed = F.lit(True)
     for rule in thresholds:
+        exempt = ~F.col(rule.where) if rule.where else F.lit(False)
         if rule.least is not None:
-            passed &= F.coalesce(F.col(rule.measure) >= rule.least, F.lit(True))
+            passed &= exempt | F.coalesce(F.col(rule.measure) >= rule.least, F.lit(True))
         if rule.most is not None:
-            passed &= F.coalesce(F.col(rule.measure) <= rule.most, F.lit(True))
+            passed &= exempt | F.coalesce(F.col(rule.measure) <= rule.most, F.lit(True))
     return passed
 
 
@@ -145,5 +162,5 @@ def judge(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Da
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``folder`` with its counts and whether the rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    docs = read_documents(spark, folder).select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text", "lang")
     return judge(docs).select("doc_id", *counts, *RATIOS, "base_failed", "kept")

@@ -58,3 +58,14 @@ def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     plan = quality_rules.judge(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_function_words_are_asked_of_listed_languages_only(spark):
+    """Made up for the test: Russian prose, a short English text, and long texts without a function word."""
+    russian = "Старый дом стоял у реки, а за ним рос сад, который давно посадил для друга мой дед."
+    words = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    short = "Ten plain words stand here without any small helper between"
+    rows = [(1, russian, "ru"), (2, short, "en"), (3, words, "en-GB"), (4, words, "fi"), (5, words, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.judge(docs).where("kept").collect()} == {1, 2, 4, 5}
+    assert quality_rules.judge(docs.drop("lang")).where("kept").count() == 5
