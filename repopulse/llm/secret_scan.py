@@ -1,7 +1,8 @@
 """Secret scan with a random forest that removes false positives.
 
 Long strings that mix letters and digits are candidates, each of a word that
-holds several, as addresses and compact JSON do. Each is described by
+holds several, as addresses and compact JSON do. Right after a secret-naming
+word or an assignment, strings of any length and kind are candidates. Each is described by
 its length, the changes between kinds of character, how much of it dictionary
 words cover, whether it looks like a path, and the words before it. A random
 forest trained on labelled findings then tells secrets from commit hashes,
@@ -24,12 +25,16 @@ from pyspark.sql import functions as F
 
 #: A long string; equals signs belong to it as padding at its end only, elsewhere they assign.
 CANDIDATE = r"[A-Za-z0-9_+/.\-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=.\-]))?"
+#: A string of any length that ends before a long one, a quote, a bracket or a separator.
+SHORT = r"""(?:(?![A-Za-z0-9_+/.\-]{16})[^"'`,;&?=:(){}\[\]<>\\])+"""
 #: What may open a value after its name.
 OPENING = r"""["'`(\[{<\\]+$"""
 LEAST_CHARS = 16
 NEAR = 3
 #: Words that name a secret when they stand before it, and words that name something else.
 SECRET_WORDS = "(?i)(token|secret|key|passw|pwd|auth|bearer|credential)"
+#: The end of a text that names or assigns what follows; up to three characters may link them, as "is" does.
+NAMED = SECRET_WORDS + r"""[\w\-"'\])]*[=:>]*( [^ ]{1,3})?$|[=:]>?$"""
 OTHER_WORDS = "(?i)(commit|sha|hash|checksum|revision|id|path|file|url|version|uuid)"
 #: Frequent pieces of words in identifiers and file names.
 DICTIONARY = (
@@ -43,34 +48,43 @@ FEATURES = (
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, word_index, before, candidate) for every long string with a letter and a digit.
+    """(doc_id, word_index, before, candidate) for every long string with a letter and a digit,
+and every string that a secret-naming word or an assignment stands before.
 
     A word holds as many candidates as it has such strings. ``before`` is the text near each: the
-    words before its own word, or the string before it in the same word, and what lies between.
+    words before its own word, or the two strings before it in the same word, and what lies between.
     """
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
 
-    def place(w: Column, i: Column) -> Column:
+    def places(w: Column, i: Column) -> Column:
+        following = F.sequence(i, F.least(i + 2, F.size("words") - 1))
+        return F.when(w.rlike(SECRET_WORDS + "|[=:]"), following).when(F.length(w) >= LEAST_CHARS, F.array(i))
+
+    def spot(i: Column) -> Column:
         earlier = F.slice("words", F.greatest(i - NEAR + 1, F.lit(1)), F.least(i, F.lit(NEAR)))
-        spot = F.struct(i.alias("word_index"), F.array_join(earlier, " ").alias("earlier"), w.alias("word"))
-        return F.when(F.length(w) >= LEAST_CHARS, spot)
+        return F.struct(
+            i.alias("word_index"), F.array_join(earlier, " ").alias("earlier"), F.get("words", i).alias("word")
+        )
 
     split = docs.select("doc_id", words.alias("words"))
-    long = split.select("doc_id", F.inline(F.filter(F.transform("words", place), lambda x: x.isNotNull())))
+    at = F.array_distinct(F.flatten(F.filter(F.transform("words", places), lambda x: x.isNotNull())))
+    long = split.withColumn("at", at).select("doc_id", F.inline(F.transform("at", spot)))
     # Words hold no blanks, so blanks can part the strings from what lies between: every second piece is a string.
-    pieces = F.split(F.regexp_replace("word", f"({CANDIDATE})", " $1 "), " ")
+    pieces = F.split(F.regexp_replace("word", f"({CANDIDATE}|{SHORT})", " $1 "), " ")
     parted = long.select("doc_id", "word_index", "earlier", pieces.alias("pieces")).where("size(pieces) > 1")
 
     def judged(k: Column) -> Column:
         between = F.regexp_replace(F.get("pieces", k - 1), OPENING, "")
-        ahead = F.when(k == 1, F.concat("earlier", F.lit(" "))).otherwise(F.get("pieces", k - 2))
+        inside = F.array_join(F.slice("pieces", F.greatest(k - 3, F.lit(1)), F.least(k - 1, F.lit(3))), "")
+        ahead = F.when(k <= 3, F.concat("earlier", F.lit(" "), inside)).otherwise(inside)
         near = F.btrim(F.regexp_replace(F.concat(ahead, between), "[ ,;&?]+", " "))
         return F.struct(F.substring_index(near, " ", -NEAR).alias("before"), F.get("pieces", k).alias("candidate"))
 
     strings = F.transform(F.sequence(F.lit(1), F.size("pieces") - 2, F.lit(2)), judged)
-    return parted.select("doc_id", "word_index", F.inline(strings)).where(
-        "candidate rlike '[0-9]' and candidate rlike '[A-Za-z]'"
-    )
+    mixed = (F.length("candidate") >= LEAST_CHARS) & F.expr("candidate rlike '[0-9]' and candidate rlike '[A-Za-z]'")
+    # An address goes on after its colon; that is no assignment.
+    named = F.col("before").rlike(NAMED) & F.col("candidate").rlike(r"[\p{L}\p{N}]") & ~F.startswith("candidate", F.lit("//"))
+    return parted.select("doc_id", "word_index", F.inline(strings)).where(mixed | named)
 
 
 def describe(found: DataFrame) -> DataFrame:

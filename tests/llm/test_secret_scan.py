@@ -55,3 +55,13 @@ def test_every_string_of_a_word_is_judged(spark):
     model = secret_scan.train(spark.createDataFrame(list(findings(range(80))), schema))
     secrets = {(r.doc_id, r.candidate) for r in secret_scan.scan(docs, model).where("is_secret").collect()}
     assert {(0, one), (1, one), (2, one), (3, one)} <= secrets
+
+
+def test_short_strings_after_a_name(spark):
+    """Passwords made up for the test, and words that nothing names."""
+    texts = ["password = hunter2", "my password is 'swordfish' now", '{"pwd":"abc!x","n":null}', "a plain sentence of words"]
+    texts += ["db_password=onlylettersinthislongone"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.candidate) for r in secret_scan.candidates(docs).collect()}
+    assert {(0, "hunter2"), (1, "swordfish"), (2, "abc!x"), (4, "onlylettersinthislongone")} <= found
+    assert not {c for k, c in found if k == 3 or c in ("password", "now", "my", "=")}
