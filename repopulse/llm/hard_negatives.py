@@ -40,8 +40,9 @@ POSITIVES, NEGATIVES = 5, 10
 #: A negative's score in percent of the positive's.
 LEAST_PERCENT, MOST_PERCENT = 30, 90
 #: Rows of a block and of a leaf, most children of a node, and anchors that visit a block together.
-BLOCK, LEAF, CHILDREN, TOGETHER = 1_024, 64, 16, 2_048
+BLOCK, LEAF, CHILDREN, TOGETHER = 4_096, 512, 16, 2_048
 SLACK = 1e-6
+NONE = np.zeros(0)
 
 
 def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
@@ -67,7 +68,7 @@ class CoverTree:
     rows: list[tuple[int, int]]
 
     @classmethod
-    def build(cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> CoverTree:
+    def build(cls, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf: int = LEAF) -> CoverTree:
         lengths = np.linalg.norm(vectors, axis=1)
         norm = max(float(lengths.max()), 1.0)
         lifted = np.column_stack([vectors, np.sqrt(np.maximum(norm**2 - lengths**2, 0))]) / norm
@@ -82,7 +83,7 @@ class CoverTree:
             children.append([])
             start = len(order)
             rows.append((start, start))
-            if len(members) <= LEAF or radii[node] < SLACK:
+            if len(members) <= leaf or radii[node] < SLACK:
                 order.extend(members.tolist())
             else:
                 nearest, chosen = np.zeros(len(members), int), [centre]
@@ -119,35 +120,39 @@ class Visit:
             self.scored[node] = self.queries @ self.tree.vectors[start:end].T
         return self.scored[node]
 
-    def best(
-        self, anchor: int, own_id: int, label: int, same: bool, count: int, low: float = -np.inf, high: float = np.inf
-    ) -> list[tuple[float, int]]:
-        """(score, id) of the first ``count`` rows of the same or of other labels whose scores lie in the window."""
+    def best(self, anchor: int, own_id: int, label: int, same: bool, count: int, windows: list[tuple]) -> list[list[tuple]]:
+        """For each window (least, greatest score), (score, id) of its first ``count`` rows of the same or of other labels.
+
+        Once 1, 2, 4 ... leaves are scored, the descent ends if no node left can change a window.
+        """
         tree, upper, lower = self.tree, self.upper[anchor], self.lower[anchor]
-        kept: list[tuple[float, int]] = []  # a heap with the worst row first
-        waiting = [(-min(upper[0], high), 0)]
+        low, high = min(w[0] for w in windows), max(w[1] for w in windows)
+        scores, ids, check_at = [NONE], [NONE.astype(int)], 2
+        waiting = [(-upper[0], 0)]
         while waiting:
             bound, node = heapq.heappop(waiting)
-            if len(kept) == count and -bound < kept[0][0]:
-                break
             if tree.children[node]:
                 for child in tree.children[node]:
                     least, most = tree.label_range[child]
                     apt = least <= label <= most if same else not least == label == most
                     if apt and upper[child] >= low and lower[child] <= high:
-                        heapq.heappush(waiting, (-min(upper[child], high), child))
+                        heapq.heappush(waiting, (-upper[child], child))
                 continue
+            if len(scores) >= check_at:
+                seen, check_at = np.concatenate(scores), 2 * check_at
+                if all(np.count_nonzero((seen <= w[1]) & (seen >= w[0]) & (seen > -bound)) >= count for w in windows):
+                    break
             start, end = tree.rows[node]
-            scores, ids = self._leaf(node)[anchor], tree.ids[start:end]
-            floor = max(low, kept[0][0]) if len(kept) == count else low
-            fits = (scores >= floor) & (scores <= high) & ((tree.labels[start:end] == label) == same) & (ids != own_id)
-            for place in np.flatnonzero(fits):
-                row = (float(scores[place]), -int(ids[place]))
-                if len(kept) < count:
-                    heapq.heappush(kept, row)
-                elif row > kept[0]:
-                    heapq.heapreplace(kept, row)
-        return [(score, -negated) for score, negated in kept]
+            found = self._leaf(node)[anchor]
+            fits = ((tree.labels[start:end] == label) == same) & (tree.ids[start:end] != own_id) & (found >= low) & (found <= high)
+            scores.append(found[fits])
+            ids.append(tree.ids[start:end][fits])
+        seen, own = np.concatenate(scores), np.concatenate(ids)
+        order = np.lexsort((own, -seen))
+        seen, own = seen[order], own[order]
+        starts = [np.searchsorted(-seen, -w[1]) for w in windows]
+        ends = [min(start + count, np.searchsorted(-seen, -w[0], "right")) for start, w in zip(starts, windows, strict=True)]
+        return [list(zip(seen[a:b].tolist(), own[a:b].tolist(), strict=True)) for a, b in zip(starts, ends, strict=True)]
 
 
 def _visits(asking: DataFrame, trees: DataFrame, blocks: int, columns: str, work) -> DataFrame:
@@ -198,7 +203,7 @@ def mine(vectors: DataFrame, is_anchor: Column) -> DataFrame:
 
     def positives(visit: Visit, asking: pd.DataFrame) -> Iterator[tuple]:
         for place, row in enumerate(asking.itertuples(index=False)):
-            for score, other in visit.best(place, row.id, row.label, True, POSITIVES):
+            for score, other in visit.best(place, row.id, row.label, True, POSITIVES, [(-np.inf, np.inf)])[0]:
                 yield row.id, other, int(score)
 
     near = _visits(anchors, trees, blocks, "id long, positive_id long, score long", positives)
@@ -207,12 +212,13 @@ def mine(vectors: DataFrame, is_anchor: Column) -> DataFrame:
 
     def negatives(visit: Visit, asking: pd.DataFrame) -> Iterator[tuple]:
         for place, row in enumerate(asking.itertuples(index=False)):
-            for positive in row.positives:
-                whole = int(positive["score"])
-                low, high = -(-whole * LEAST_PERCENT // 100), whole * MOST_PERCENT // 100
-                if low <= high:
-                    for score, other in visit.best(place, row.id, row.label, False, NEGATIVES, low, high):
-                        yield row.id, positive["positive_id"], whole, other, int(score)
+            scores = [int(positive["score"]) for positive in row.positives]
+            windows = [(-(-score * LEAST_PERCENT // 100), score * MOST_PERCENT // 100) for score in scores]
+            for positive, score, found in zip(
+                row.positives, scores, visit.best(place, row.id, row.label, False, NEGATIVES, windows), strict=True
+            ):
+                for other_score, other in found:
+                    yield row.id, positive["positive_id"], score, other, int(other_score)
 
     columns = "id long, positive_id long, positive_score long, negative_id long, score long"
     far = _visits(staged(anchors.join(wanted, "id"), "windows"), trees, blocks, columns, negatives)

@@ -39,14 +39,22 @@ def test_negatives_match_all_inner_products(spark, monkeypatch):
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == brute_force(rows)
 
 
-def test_covering_angles_bound_every_score():
-    rows = np.random.default_rng(1).normal(size=(500, 6)) * 100
-    tree = hn.CoverTree.build(np.arange(500), np.zeros(500, int), rows)
-    assert sorted(tree.ids.tolist()) == list(range(500)) and len(tree.radii) > 8
-    visit = hn.Visit(tree, pd.DataFrame({"vector": list(rows[:20])}))
-    scores = rows[:20] @ tree.vectors.T
+def test_descents_match_all_inner_products():
+    draw = np.random.default_rng(1)
+    rows = np.round(draw.normal(size=(40, 6))[draw.integers(40, size=900)] * 100 + draw.normal(size=(900, 6)) * 8)
+    labels = draw.integers(4, size=900)
+    tree = hn.CoverTree.build(np.arange(900), labels, rows, leaf=8)
+    assert sorted(tree.ids.tolist()) == list(range(900)) and max(map(len, tree.children)) > 1
+    visit = hn.Visit(tree, pd.DataFrame({"vector": list(rows[:60])}))
+    scores = rows[:60] @ tree.vectors.T
     for node, (start, end) in enumerate(tree.rows):
         assert (scores[:, start:end] <= visit.upper[:, [node]]).all() and (scores[:, start:end] >= visit.lower[:, [node]]).all()
+    for anchor in range(60):
+        scored = sorted((-float(rows[anchor] @ rows[i]), i) for i in range(900) if i != anchor)
+        for same, windows in ((True, [(-np.inf, np.inf)]), (False, [(9_000.0, 30_000.0), (-500.0, 100.0), (5.0, 4.0)])):
+            apt = [(-s, i) for s, i in scored if (labels[i] == labels[anchor]) == same]
+            want = [[x for x in apt if low <= x[0] <= high][:7] for low, high in windows]
+            assert visit.best(anchor, anchor, labels[anchor], same, 7, windows) == want
 
 
 def test_empty_tables_and_lonely_labels(spark):
