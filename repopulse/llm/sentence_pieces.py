@@ -23,6 +23,7 @@ import codecs
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -43,6 +44,7 @@ CROSSING = re.compile(f"[^{MARKER}]{MARKER}")
 #: at a time. They bound memory, not results.
 REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
 CHARS_AT_ONCE = 2_000_000
+NEVER = float("-inf")
 
 codecs.register_error("each byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -83,17 +85,29 @@ def read_model(path: str) -> PieceModel:
     return PieceModel({k: v[0] for k, v in merging.items()}, {k: v[1] for k, v in merging.items()}, byte_ids, surfaces)
 
 
-def segment(word: str, model: PieceModel) -> list[int]:
-    """The ids of one marked word: neighbours of best score merge first, of equal ones the leftmost."""
-    if word in model.ids and len(word) == 1:
-        return [model.ids[word]]
-    parts: list[str | None] = list(word)
+def _merge_short(parts: list[str], scores: dict[str, float]) -> list[str]:
+    """Merge neighbours of best score, of equal ones the leftmost, until none can merge."""
+    score = scores.get
+    pairs = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+    while pairs and (best := max(pairs)) > NEVER:
+        k = pairs.index(best)
+        parts[k] = joined = parts[k] + parts.pop(k + 1)
+        del pairs[k]
+        if k:
+            pairs[k - 1] = score(parts[k - 1] + joined, NEVER)
+        if k < len(pairs):
+            pairs[k] = score(joined + parts[k + 1], NEVER)
+    return parts
+
+
+def _merge_long(parts: list[str | None], scores: dict[str, float]) -> list[str]:
+    """The same with a heap of pairs, whose time grows little faster than the word."""
     left, right = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
     open_pairs: list[tuple[float, int, int, str]] = []
 
     def offer(a: int, b: int) -> None:
-        if a >= 0 and b < len(parts) and (joined := parts[a] + parts[b]) in model.scores:
-            heapq.heappush(open_pairs, (-model.scores[joined], a, b, joined))
+        if a >= 0 and b < len(parts) and (joined := parts[a] + parts[b]) in scores:
+            heapq.heappush(open_pairs, (-scores[joined], a, b, joined))
 
     for place in range(len(parts) - 1):
         offer(place, place + 1)
@@ -106,12 +120,17 @@ def segment(word: str, model: PieceModel) -> list[int]:
             left[right[b]] = a
         offer(left[a], a)
         offer(a, right[a])
+    return [part for part in parts if part is not None]
+
+
+def segment(word: str, model: PieceModel) -> bytes:
+    """The ids of one marked word, as 32-bit integers."""
+    merge = _merge_short if len(word) <= LONGEST_REMEMBERED else _merge_long
     ids: list[int] = []
-    for part in parts:
-        if part is not None:
-            known = model.ids.get(part)
-            ids += [known] if known is not None else [model.byte_ids[byte] for byte in part.encode()]
-    return ids
+    for part in merge(list(word), model.scores):
+        known = model.ids.get(part)
+        ids += [known] if known is not None else [model.byte_ids[byte] for byte in part.encode()]
+    return array("i", ids).tobytes()
 
 
 class Segmenter:
@@ -119,7 +138,7 @@ class Segmenter:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
@@ -132,9 +151,11 @@ class Segmenter:
                 if len(word) <= LONGEST_REMEMBERED and len(self.known) < REMEMBERED:
                     self.known[word] = ids
             table.append(ids)
-        placed = pa.array(table, pa.list_(pa.int32())).take(column.indices)
+        placed = pa.array(table, pa.binary()).take(column.indices)
+        starts = np.frombuffer(placed.buffers()[1], np.int32)[: len(placed) + 1] // 4
         ends = np.concatenate([[0], np.cumsum([len(own) for own in words], dtype=np.int64)])
-        return pa.ListArray.from_arrays(pa.array(placed.offsets.to_numpy()[ends], pa.int32()), placed.flatten())
+        ids = np.frombuffer(placed.buffers()[2] or b"", np.int32)[: starts[-1]]
+        return pa.ListArray.from_arrays(pa.array(starts[ends]), pa.array(ids))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text that each list of ids stands for."""
