@@ -14,6 +14,9 @@ MISSING_VALUE = "-"
 
 PREVIEW_LENGTH = 80
 
+#: A date-time with an offset; text of another form is no instant.
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)$"
+
 
 def commit_type_pattern(kind: str) -> str:
     """Java regex for a message of the given type.
@@ -39,6 +42,11 @@ def day_of(col: str) -> Column:
     return F.substring(F.col(col), 1, 10)
 
 
+def micros_of(col: str) -> Column:
+    """The instant of an ISO date-time text in microseconds since 1970; null for other text."""
+    return F.when(F.col(col).rlike(INSTANT), F.unix_micros(F.try_to_timestamp(F.col(col))))
+
+
 def day_or(col: str, placeholder: str) -> Column:
     return F.coalesce(day_of(col), F.lit(placeholder))
 

@@ -1,4 +1,4 @@
-"""Text folding for identity matching."""
+"""Text folding for identity matching, and the terms of a text for searching."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ def _fold(values: pd.Series) -> pd.Series:
     return values.str.strip().str.lower().str.normalize("NFC")
 
 
+@pandas_udf(StringType())
+def _composed(values: pd.Series) -> pd.Series:
+    return values.str.normalize("NFC")
+
+
+def terms(col: str) -> Column:
+    """The terms of a text: its longest runs of letters, marks and digits, in lower case and composed (NFC)."""
+    return F.regexp_extract_all(F.lower(_composed(F.col(col))), F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1))
+
+
 def fold(col: str | Column) -> Column:
     """Trim blanks, lower-case and NFC-normalise a text; empty results become null.
 

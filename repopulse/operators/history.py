@@ -11,16 +11,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.columns import day_of
+from repopulse.functions.columns import INSTANT, day_of, micros_of
 from repopulse.sources.snapshot import StoredSnapshot, read_snapshot, read_table
 
-#: A date-time with an offset; text of another form is no instant.
-INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)$"
 HOUR = 3_600_000_000
-
-
-def _micros(name: str) -> Column:
-    return F.when(F.col(name).rlike(INSTANT), F.unix_micros(F.try_to_timestamp(F.col(name))))
+DAY = 24 * HOUR
 
 
 def merge_request_lead_time(merge_requests: DataFrame) -> DataFrame:
@@ -29,7 +24,7 @@ def merge_request_lead_time(merge_requests: DataFrame) -> DataFrame:
     Percentiles are exact. Positions come from running counts over whole hours
     and then within an hour, so no task sorts all requests of a large project.
     """
-    spans = merge_requests.select("project_id", (_micros("merged_at") - _micros("created_at")).alias("span"))
+    spans = merge_requests.select("project_id", (micros_of("merged_at") - micros_of("created_at")).alias("span"))
     values = spans.where("span is not null").groupBy("project_id", "span").agg(F.count("*").alias("n"))
     values = values.withColumn("hour", F.floor(F.col("span") / HOUR))
     project = Window.partitionBy("project_id")
@@ -55,6 +50,44 @@ def merge_request_lead_time(merge_requests: DataFrame) -> DataFrame:
     )
 
 
+def issue_time_to_close(issues: DataFrame, as_of: str) -> DataFrame:
+    """Per project: issues, those closed by ``as_of``, and the days after which a quarter, half and three quarters are closed.
+
+    Issues that are still open count as open for at least their age so far (the
+    Kaplan-Meier estimate), which a mean over closed issues leaves out. Running
+    counts and products go over whole days and then within a day, so no task sorts
+    all issues of a large project.
+    """
+    (now,) = issues.sparkSession.sql("SELECT unix_micros(timestamp(:day))", args={"day": as_of}).first()
+    created, closed = micros_of("created_at"), micros_of("closed_at")
+    was_closed = closed.isNotNull() & (closed <= now)
+    age = F.greatest(F.when(was_closed, closed).otherwise(now) - created, F.lit(0))
+    seen = issues.where(created <= now).select("project_id", age.alias("age"), F.coalesce(was_closed, F.lit(False)).alias("closed"))
+    ages = seen.groupBy("project_id", "age").agg(F.count("*").alias("n"), F.count_if("closed").alias("ended"))
+    ages = ages.withColumn("day", F.floor(F.col("age") / DAY))
+
+    earlier_days = Window.partitionBy("project_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    day = Window.partitionBy("project_id", "day").orderBy("age")
+    totals = ages.groupBy("project_id").agg(F.sum("n").alias("issues"), F.sum("ended").alias("closed"))
+    younger = ages.groupBy("project_id", "day").agg(F.sum("n").alias("in_day")).select(
+        "project_id", "day", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0)).alias("younger")
+    )
+    at_risk = F.col("issues") - F.col("younger") - F.sum("n").over(day) + F.col("n")
+    still_open = 1 - F.col("ended") / at_risk
+    # the logarithm of 0, at an age that no issue outlasts, is null in Spark
+    steps = ages.join(younger, ["project_id", "day"]).join(totals, "project_id").select(
+        *ages.columns, F.coalesce(F.log(still_open), F.lit(-1e9)).alias("step")
+    )
+    before = steps.groupBy("project_id", "day").agg(F.sum("step").alias("in_day")).select(
+        "project_id", "day", F.coalesce(F.sum("in_day").over(earlier_days), F.lit(0.0)).alias("before")
+    )
+    share = F.exp(F.col("before") + F.sum("step").over(day))
+    curve = steps.join(before, ["project_id", "day"]).withColumn("share", share).where("ended > 0")
+    after = lambda part, name: (F.min(F.when(F.col("share") <= part + 1e-9, F.col("age"))) / DAY).alias(name)
+    quarters = curve.groupBy("project_id").agg(after(0.75, "p25_days"), after(0.5, "p50_days"), after(0.25, "p75_days"))
+    return totals.join(quarters, "project_id", "left")
+
+
 def backlog_history(merge_requests: DataFrame, issues: DataFrame) -> DataFrame:
     """Items opened, ended and left open per project and kind, for each day on which any did so."""
 
@@ -123,6 +156,10 @@ def run_merge_request_lead_time(spark: SparkSession, root: str) -> DataFrame:
     return merge_request_lead_time(read_table(spark, root, "merge_requests"))
 
 
+def run_issue_time_to_close(spark: SparkSession, root: str, as_of: str = "2026-12-31T00:00:00Z") -> DataFrame:
+    return issue_time_to_close(read_table(spark, root, "issues"), as_of)
+
+
 def run_backlog_history(spark: SparkSession, root: str) -> DataFrame:
     return backlog_history(read_table(spark, root, "merge_requests"), read_table(spark, root, "issues"))
 
@@ -174,3 +211,29 @@ FROM (SELECT DISTINCT project_id FROM repo_projects) CROSS JOIN (SELECT period F
 LEFT JOIN c USING (project_id, period) LEFT JOIN mo USING (project_id, period) LEFT JOIN mm USING (project_id, period)
 LEFT JOIN io USING (project_id, period) LEFT JOIN ic USING (project_id, period)
 """
+ISSUE_TIME_TO_CLOSE_SQL = rf"""
+WITH i AS (
+  SELECT project_id, CAST(created_at AS TIMESTAMPTZ) AS opened,
+         CASE WHEN regexp_matches(closed_at, '{INSTANT}') THEN CAST(closed_at AS TIMESTAMPTZ) END AS ended
+  FROM repo_issues WHERE regexp_matches(created_at, '{INSTANT}')
+),
+ages AS (
+  SELECT project_id, coalesce(ended <= '2026-12-31T00:00:00Z', false) AS closed,
+         greatest(epoch_us(CASE WHEN ended <= '2026-12-31T00:00:00Z' THEN ended ELSE '2026-12-31T00:00:00Z' END) - epoch_us(opened), 0) AS age
+  FROM i WHERE opened <= '2026-12-31T00:00:00Z'
+),
+steps AS (
+  SELECT a.project_id, a.age, a.ended, (SELECT count(*) FROM ages b WHERE b.project_id = a.project_id AND b.age >= a.age) AS at_risk
+  FROM (SELECT project_id, age, count(*) AS ended FROM ages WHERE closed GROUP BY project_id, age) a
+),
+curve AS (
+  SELECT s.project_id, s.age / 86400000000.0 AS days,
+         (SELECT product(1 - t.ended / t.at_risk) FROM steps t WHERE t.project_id = s.project_id AND t.age <= s.age) AS share
+  FROM steps s
+)
+SELECT a.project_id, count(*) AS issues, count(*) FILTER (closed) AS closed,
+       (SELECT min(days) FROM curve c WHERE c.project_id = a.project_id AND share <= 0.75 + 1e-9) AS p25_days,
+       (SELECT min(days) FROM curve c WHERE c.project_id = a.project_id AND share <= 0.5 + 1e-9) AS p50_days,
+       (SELECT min(days) FROM curve c WHERE c.project_id = a.project_id AND share <= 0.25 + 1e-9) AS p75_days
+FROM ages a GROUP BY a.project_id
+"""

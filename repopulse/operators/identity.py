@@ -6,12 +6,6 @@ graph nodes ``name:``, ``email:`` and ``user:``. A commit links its name and
 email, a membership its user and name, and a user node links the name node
 with the same folded text. Each connected component is one identity; it is
 labelled by its smallest node text (code point order).
-
-Components are found with the alternating large-star / small-star edge
-rewriting of Kiveris et al. ("Connected Components in MapReduce and Beyond",
-SoCC 2014), which needs O(log^2 n) rounds of grouped minimums and equi-joins,
-never gathers a component in one task, and cuts the plan's lineage with a
-reliable checkpoint every round.
 """
 
 from __future__ import annotations
@@ -20,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.text import fold
-from repopulse.session import checkpoint_root
+from repopulse.operators.components import components
 from repopulse.sources.snapshot import read_table
 
 
-
 def identity_graph(commits: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (``node``) and undirected edges (``u``, ``v`` both ways) of the identity graph."""
+    """Nodes (``node``) and links (``a``, ``b``) of the identity graph."""
     pairs_c = commits.select("author_name", "author_email").distinct().select(
         fold("author_name").alias("n"), fold("author_email").alias("e")
     )
@@ -54,52 +47,19 @@ def identity_graph(commits: DataFrame, members: DataFrame) -> tuple[DataFrame, D
         .unionByName(users.join(names, "t").select("a", "b"))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
     )
-    return nodes, _undirected(links)
-
-
-def _undirected(pairs: DataFrame) -> DataFrame:
-    both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    return both.where(F.col("u") != F.col("v")).distinct()
+    return nodes, links
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return _undirected(
-        edges.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.where(F.col("v") <= F.col("u"))
-    low = down.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    moved = down.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _undirected(moved.unionByName(centre))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def identity_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node``, ``group_id`` (smallest node of its component) for every node."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    current = edges.checkpoint()
-    while True:
-        star = _small_star(_large_star(current)).checkpoint()
-        unchanged = star.exceptAll(current).isEmpty() and current.exceptAll(star).isEmpty()
-        current = star
-        if unchanged:
-            break
-    labels = current.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("group_id"))
-    return nodes.join(labels, nodes.node == labels.u, "left").select(
-        "node", F.coalesce(F.col("group_id"), F.col("node")).alias("group_id")
-    )
+    found = components(links).select("node", F.col("component").alias("group_id"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("group_id", "node").alias("group_id"))
 
 
 def author_identity_groups(commits: DataFrame, members: DataFrame) -> DataFrame:
     """One row per node: node, group_id (smallest node text) and size of its group."""
-    nodes, edges = identity_graph(commits, members)
-    groups = connected_components(nodes, edges)
+    nodes, links = identity_graph(commits, members)
+    groups = identity_groups(nodes, links)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return groups.join(sizes, "group_id").select("node", "group_id", "size")
 

@@ -7,21 +7,24 @@ null, missing line statistics become 0 (``total`` is copied, never
 recomputed), missing arrays become ``[]``. Other text is copied as sent:
 never trimmed or case-folded. Project ids of member, commit, merge request and
 issue rows come from the response row (the list being read), not the record.
+
+``read`` turns pages into records: ``decode_records`` checks saved pages and fails
+on broken lists, ``records_so_far`` takes what a running fetch has, and
+``parse_records`` takes pages that were decoded before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.sources.pages import decode_records, decoded_pages, parse_records
+from repopulse.sources.pages import decode_records
 from repopulse.sources.snapshot import read_api_pages
 
 
-def _records(pages: DataFrame, resource: str, strict: bool) -> DataFrame:
-    if strict:
-        return decode_records(pages, resource)
-    return parse_records(decoded_pages(pages, [resource], strict=False), resource)
+Reader = Callable[[DataFrame, str], DataFrame]
 
 
 def _text_or_null(col: str) -> Column:
@@ -33,9 +36,9 @@ def _count_or_zero(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit(0)).cast("bigint")
 
 
-def normalize_projects(pages: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_projects(pages: DataFrame, read: Reader = decode_records) -> DataFrame:
     """Project listing records as stored project rows."""
-    return _records(pages, "projects", strict).select(
+    return read(pages, "projects").select(
         "page",
         "pos",
         F.col("rec.id").cast("bigint").alias("project_id"),
@@ -48,9 +51,9 @@ def normalize_projects(pages: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def normalize_members(pages: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_members(pages: DataFrame, read: Reader = decode_records) -> DataFrame:
     """Member records of each listed project as stored membership rows."""
-    return _records(pages, "members", strict).select(
+    return read(pages, "members").select(
         "project_id",
         "page",
         "pos",
@@ -61,9 +64,9 @@ def normalize_members(pages: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def normalize_commits(pages: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_commits(pages: DataFrame, read: Reader = decode_records) -> DataFrame:
     """Commit records as stored commit rows, line statistics flattened."""
-    return _records(pages, "commits", strict).select(
+    return read(pages, "commits").select(
         "project_id",
         "page",
         "pos",
@@ -79,9 +82,9 @@ def normalize_commits(pages: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def normalize_merge_requests(pages: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_merge_requests(pages: DataFrame, read: Reader = decode_records) -> DataFrame:
     """Merge request records as stored rows, the author flattened."""
-    return _records(pages, "merge_requests", strict).select(
+    return read(pages, "merge_requests").select(
         "project_id",
         "page",
         "pos",
@@ -99,12 +102,12 @@ def normalize_merge_requests(pages: DataFrame, strict: bool = True) -> DataFrame
     )
 
 
-def normalize_issues(pages: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_issues(pages: DataFrame, read: Reader = decode_records) -> DataFrame:
     """Issue records as stored rows: author flattened, assignees trimmed to two fields."""
     def person(a: Column) -> Column:
         return F.struct(a["username"].alias("username"), a["name"].alias("name"))
 
-    return _records(pages, "issues", strict).select(
+    return read(pages, "issues").select(
         "project_id",
         "page",
         "pos",
@@ -129,8 +132,8 @@ NORMALIZERS = {
 }
 
 
-def normalize(pages: DataFrame, table: str, strict: bool = True) -> DataFrame:
-    return NORMALIZERS[table](pages, strict)
+def normalize(pages: DataFrame, table: str, read: Reader = decode_records) -> DataFrame:
+    return NORMALIZERS[table](pages, read)
 
 
 # -- jobs over saved pages ------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.text import fold
-from repopulse.operators.identity import connected_components, identity_graph
+from repopulse.operators.identity import identity_graph, identity_groups
 from repopulse.sources.snapshot import StoredSnapshot, read_snapshot, read_table
 
 
@@ -88,7 +88,7 @@ def team_contributions(snapshot: StoredSnapshot) -> DataFrame:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
-    groups = connected_components(*identity_graph(snapshot.commits, snapshot.members))
+    groups = identity_groups(*identity_graph(snapshot.commits, snapshot.members))
     person = F.coalesce("group_id", "node").alias("person")
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
     done = rows.join(snapshot.projects.select("project_id"), "project_id", "left_semi").join(groups, "node", "left")

@@ -5,11 +5,11 @@ stored row entirely, nulls included; stored keys without a record stay; new
 keys are added; an empty fetch changes nothing; applying the same records
 twice gives the same table.
 
-The merge is one aggregate rather than an anti join plus a union: stored rows
-(rank 0) and fetched records (rank 1, then page and pos) are unioned and each
-key keeps the row with the greatest rank. That needs a single shuffle on the
-key, and the map-side partial aggregate already folds repeated records and
-stored copies of a key before anything is sent.
+The winning records are written first, so Spark knows their size when it plans
+the merge. A small fetch, the usual case, is then broadcast by key and the stored
+table is read and written without a shuffle; only a fetch with more keys than
+``spark.sql.autoBroadcastJoinThreshold`` allows shuffles both sides. Stored keys
+are unique, as ``snapshot_validation`` checks.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from repopulse import schemas
 from repopulse.operators.normalize import normalize
-from repopulse.session import fresh_dir
+from repopulse.session import fresh_dir, staged
 from repopulse.sources.snapshot import read_api_pages, read_table, write_table
 
 
@@ -27,26 +27,12 @@ def _values(table: str) -> list[str]:
     return [f.name for f in schemas.TABLES[table].fields]
 
 
-def _ranked(current: DataFrame, records: DataFrame, table: str) -> DataFrame:
-    cols = _values(table)
-    stored = current.select(
-        *cols, F.lit(0).alias("_src"), F.lit(0).alias("page"), F.lit(0).alias("pos")
-    )
-    fetched = records.select(*cols, F.lit(1).alias("_src"), "page", "pos")
-    return stored.unionByName(fetched)
-
-
 def upsert(current: DataFrame, records: DataFrame, table: str) -> DataFrame:
     """The new table: the latest fetched record per key replaces the stored row."""
-    keys = list(schemas.KEYS[table])
-    cols = _values(table)
-    others = [c for c in cols if c not in keys]
-    merged = (
-        _ranked(current, records, table)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.struct("_src", "page", "pos")).alias("_row"))
-    )
-    return merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*cols)
+    keys, cols = list(schemas.KEYS[table]), _values(table)
+    fetched = stored_winners(records, table)
+    kept = current.join(fetched.select(*keys), keys, "left_anti")
+    return kept.select(*cols).unionByName(fetched.select(*cols))
 
 
 def winning_records(records: DataFrame, table: str) -> DataFrame:
@@ -59,45 +45,32 @@ def winning_records(records: DataFrame, table: str) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def _paired(current: DataFrame, records: DataFrame, table: str) -> DataFrame:
-    """Per key: the stored row and the winning fetched row (either may be null)."""
-    keys = list(schemas.KEYS[table])
-    others = [c for c in _values(table) if c not in keys]
-    row = F.struct(*others)
-    return _ranked(current, records, table).groupBy(*keys).agg(
-        F.max(F.when(F.col("_src") == 0, row)).alias("stored"),
-        F.max_by(F.when(F.col("_src") == 1, row), F.struct("_src", "page", "pos")).alias("fetched"),
-        F.max("_src").alias("_has_fetch"),
-        F.min("_src").alias("_has_stored_inv"),
-    ).select(
-        *keys,
-        "stored",
-        "fetched",
-        (F.col("_has_stored_inv") == 0).alias("is_stored"),
-        (F.col("_has_fetch") == 1).alias("is_fetched"),
-    )
+def stored_winners(records: DataFrame, table: str) -> DataFrame:
+    """The winning records, written once to the shared work folder and read back."""
+    return staged(winning_records(records, table).select(*_values(table)), f"fetched-{table}")
 
 
 def snapshot_changes_of(current: DataFrame, records: DataFrame, table: str) -> DataFrame:
     """One row: keys inserted, updated, unchanged and kept by tonight's upsert."""
-    p = _paired(current, records, table)
-    same = F.col("stored").eqNullSafe(F.col("fetched"))
-    both = F.col("is_stored") & F.col("is_fetched")
-    return p.agg(
-        F.count_if(F.col("is_fetched") & ~F.col("is_stored")).alias("inserted"),
-        F.count_if(both & ~same).alias("updated"),
-        F.count_if(both & same).alias("unchanged"),
-        F.count_if(F.col("is_stored") & ~F.col("is_fetched")).alias("kept"),
-    ).select(F.lit(table).alias("table_name"), "inserted", "updated", "unchanged", "kept")
+    keys = list(schemas.KEYS[table])
+    others = F.struct(*[c for c in _values(table) if c not in keys])
+    fetched = stored_winners(records, table).select(*keys, others.alias("_fetched"))
+    found = current.select(*keys, others.alias("_stored")).join(fetched, keys, "left")
+    met, same = F.col("_fetched").isNotNull(), F.col("_stored").eqNullSafe(F.col("_fetched"))
+    parts = {"inserted": F.lit(False), "updated": met & ~same, "unchanged": met & same, "kept": ~met}
+    counts = found.select(*[part.alias(name) for name, part in parts.items()]).unionByName(
+        fetched.join(current.select(*keys), keys, "left_anti").select(F.lit(True).alias("inserted")), allowMissingColumns=True
+    )
+    return counts.agg(*[F.count_if(name).alias(name) for name in parts]).select(F.lit(table).alias("table_name"), *parts)
 
 
 def state_changes_of(current: DataFrame, records: DataFrame, table: str) -> DataFrame:
     """Counts of keys whose stored state differs from the winning fetched state."""
-    p = _paired(current, records, table).where(F.col("is_stored") & F.col("is_fetched"))
-    moved = p.where(~F.col("stored.state").eqNullSafe(F.col("fetched.state")))
-    return moved.groupBy(
-        F.col("stored.state").alias("from_state"), F.col("fetched.state").alias("to_state")
-    ).agg(F.count(F.lit(1)).alias("n")).select(
+    keys = list(schemas.KEYS[table])
+    fetched = stored_winners(records, table).select(*keys, F.col("state").alias("to_state"))
+    pairs = current.select(*keys, F.col("state").alias("from_state")).join(fetched, keys)
+    moved = pairs.where(~F.col("from_state").eqNullSafe(F.col("to_state")))
+    return moved.groupBy("from_state", "to_state").agg(F.count("*").alias("n")).select(
         F.lit(table).alias("table_name"), "from_state", "to_state", "n"
     )
 
@@ -113,8 +86,7 @@ def upsert_table(spark: SparkSession, root: str, table: str, out: str | None = N
     current = read_table(spark, root, table)
     new = upsert(current, normalize(read_api_pages(spark, root), table), table)
     target = out or fresh_dir(spark, f"upsert-{table}")
-    write_table(new, target, table)
-    return read_table(spark, target, table)
+    return write_table(new, target, table)
 
 
 def run_upsert_projects(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ ever. A fetched list that is complete (every page from the first to its first
 empty one holds records) names all that is left of a project; stored rows of
 that project without a record in it are gone. Incomplete lists and lists never
 fetched remove nothing. The tables without the gone rows go to a new folder,
-with the gone rows in full beside them; the current tables are only read.
+with the gone rows in full beside them, which appears once it is complete; the
+current tables are only read.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse import schemas
-from repopulse.session import fresh_dir
+from repopulse.session import fresh_dir, staged
 from repopulse.sources.pages import is_ok, list_ends, used_responses
-from repopulse.sources.snapshot import read_api_pages, read_table, write_table
+from repopulse.sources.snapshot import new_snapshot, read_api_pages, read_table, write_table
 
 GONE_DIR = "_gone"
 
@@ -45,16 +46,19 @@ def gone_rows(stored: DataFrame, listed: DataFrame, table: str) -> DataFrame:
 
 def purge_deleted_records(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the four tables without gone rows to ``out``; return table_name, project_id and record_id of those."""
-    kept = fresh_dir(spark, "complete-lists")
-    complete_pages(read_api_pages(spark, root)).write.parquet(kept)
-    listed, found = spark.read.parquet(kept), None
+    listed = staged(complete_pages(read_api_pages(spark, root)), "complete-lists")
+    with new_snapshot(spark, out) as unfinished:
+        for table in schemas.PROJECT_RESOURCES:
+            stored, keys = read_table(spark, root, table), list(schemas.KEYS[table])
+            path = os.path.join(unfinished, GONE_DIR, table)
+            gone_rows(stored, listed, table).select(*stored.columns).write.parquet(path)
+            gone = spark.read.schema(stored.schema).parquet(path)
+            write_table(stored.join(gone.select(*keys), keys, "left_anti"), unfinished, table)
+    found = None
     for table in schemas.PROJECT_RESOURCES:
-        stored, keys = read_table(spark, root, table), list(schemas.KEYS[table])
-        path = os.path.join(out, GONE_DIR, table)
-        gone_rows(stored, listed, table).select(*stored.columns).write.parquet(path)
-        gone = spark.read.schema(stored.schema).parquet(path)
-        write_table(stored.join(gone.select(*keys), keys, "left_anti"), out, table)
-        part = gone.select(F.lit(table).alias("table_name"), "project_id", F.col(keys[1]).cast("string").alias("record_id"))
+        gone = spark.read.schema(schemas.TABLES[table]).parquet(os.path.join(out, GONE_DIR, table))
+        record = F.col(schemas.KEYS[table][1]).cast("string").alias("record_id")
+        part = gone.select(F.lit(table).alias("table_name"), "project_id", record)
         found = part if found is None else found.unionByName(part)
     return found
 

@@ -21,7 +21,6 @@ another folder gives identical tables.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,64 +28,31 @@ from repopulse import schemas
 from repopulse.operators.normalize import normalize
 from repopulse.operators.quality import table_row_counts_of
 from repopulse.operators.upsert import upsert
-from repopulse.session import fresh_dir
+from repopulse.session import fresh_dir, staged
 from repopulse.sources import pages as pg
-from repopulse.sources.snapshot import (
-    read_api_pages,
-    read_parquet_checked,
-    read_table,
-    write_table,
-)
+from repopulse.sources.snapshot import new_snapshot, read_api_pages, read_table, write_table
 
 QUARANTINE_DIR = "_quarantine"
 FETCH_COUNTS_DIR = "_fetch_counts"
 
 
-def _file_system(spark: SparkSession, path: str):
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, found = _file_system(spark, path)
-    return fs.exists(found)
-
-
-def _publish(spark: SparkSession, unfinished: str, out: str) -> None:
-    """Give a complete snapshot its name; until then no reader sees it."""
-    fs, made = _file_system(spark, unfinished)
-    if not fs.rename(made, _file_system(spark, out)[1]):
-        raise OSError(f"{unfinished} could not be renamed to {out}")
-
-
-def stage_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
+def stage_pages(pages: DataFrame) -> DataFrame:
     """Validate pages and write the used responses to the shared work folder."""
-    staged = fresh_dir(spark, "sync-pages")
-    cols = [f.name for f in schemas.API_PAGES.fields]
-    pg.decoded_pages(pages).select(*cols).write.parquet(staged)
-    return read_parquet_checked(spark, staged, schemas.API_PAGES)
+    return staged(pg.decoded_pages(pages).select(*[f.name for f in schemas.API_PAGES.fields]), "sync-pages")
 
 
 def nightly_sync(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Build a new snapshot in ``out`` from the snapshot and saved pages in ``root``."""
     if os.path.normpath(out) == os.path.normpath(root):
         raise ValueError("the new snapshot must not replace the one being read")
-    if _exists(spark, out):
-        raise FileExistsError(f"{out} already exists; a sync writes a new snapshot folder")
     raw = read_api_pages(spark, root)
-    pages = stage_pages(spark, raw)
-    unfinished = f"{out.rstrip('/')}.unfinished-{uuid.uuid4().hex}"
-    try:
+    with new_snapshot(spark, out) as unfinished:
+        pages = stage_pages(raw)
         for table in schemas.TABLE_ORDER:
-            new = upsert(read_table(spark, root, table), normalize(pages, table), table)
+            new = upsert(read_table(spark, root, table), normalize(pages, table, pg.parse_records), table)
             write_table(new, unfinished, table)
         pg.quarantine_bad_responses(raw).write.parquet(os.path.join(unfinished, QUARANTINE_DIR))
-        pg.sync_fetch_counts(pages).write.parquet(os.path.join(unfinished, FETCH_COUNTS_DIR))
-        _publish(spark, unfinished, out)
-    except Exception:
-        fs, made = _file_system(spark, unfinished)
-        fs.delete(made, True)
-        raise
+        pg.fetch_counts(pages).write.parquet(os.path.join(unfinished, FETCH_COUNTS_DIR))
     return table_row_counts_of({t: read_table(spark, out, t) for t in schemas.TABLE_ORDER})
 
 

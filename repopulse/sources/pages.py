@@ -145,6 +145,11 @@ def decode_records(pages: DataFrame, resource: str) -> DataFrame:
     return parse_records(decoded_pages(pages, [resource]), resource)
 
 
+def records_so_far(pages: DataFrame, resource: str) -> DataFrame:
+    """The records of one resource that a fetch still in progress has, good responses only."""
+    return parse_records(decoded_pages(pages, [resource], strict=False), resource)
+
+
 def decode_api_pages(pages: DataFrame) -> DataFrame:
     """One row per fetched record of every list, with the record's id as sent.
 
@@ -163,10 +168,13 @@ def decode_api_pages(pages: DataFrame) -> DataFrame:
     return parts
 
 
-def listed_projects(pages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+def listed_projects(pages: DataFrame) -> DataFrame:
     """Distinct ids of the records of the project listing."""
-    recs = decode_records(pages, "projects") if decoded is None else parse_records(decoded, "projects")
-    return recs.select(F.col("rec.id").cast("bigint").alias("project_id")).distinct()
+    return _listed_ids(decode_records(pages, "projects"))
+
+
+def _listed_ids(projects: DataFrame) -> DataFrame:
+    return projects.select(F.col("rec.id").cast("bigint").alias("project_id")).distinct()
 
 
 def distinct_responses(pages: DataFrame) -> DataFrame:
@@ -261,8 +269,12 @@ def sync_fetch_counts(pages: DataFrame) -> DataFrame:
 
     Records repeated on two pages count twice (no deduplication).
     """
-    decoded = decoded_pages(pages)
-    listed = listed_projects(pages, decoded)
+    return fetch_counts(decoded_pages(pages))
+
+
+def fetch_counts(decoded: DataFrame) -> DataFrame:
+    """The counts of ``sync_fetch_counts`` for pages that were decoded before."""
+    listed = _listed_ids(parse_records(decoded, "projects"))
     grid = listed.select(
         "project_id", F.explode(F.array(*[F.lit(r) for r in schemas.PROJECT_RESOURCES])).alias("resource")
     )

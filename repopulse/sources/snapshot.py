@@ -11,9 +11,17 @@ silently cast or inferred.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from repopulse import schemas
@@ -56,14 +64,44 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
 def read_parquet_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read a Parquet table with exactly the declared columns and types.
 
-    The stored schema comes from the Parquet footers (no data is scanned and
-    nothing is inferred); it is checked before the table is read with the
-    declared schema, so downstream plans see fixed types and can prune columns.
+    The stored schemas come from the Parquet footers of all part files (no data
+    is scanned and nothing is inferred); they are checked before the table is
+    read with the declared schema, so downstream plans see fixed types and can
+    prune columns.
     """
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    found = spark.read.parquet(path)
+    check_schema(found.schema, declared, path)
+    files = found.inputFiles()
+    if len(files) > 1:
+        for example in _differing_files(spark, files):
+            check_schema(spark.read.parquet(example).schema, declared, example)
     return spark.read.schema(declared).parquet(path)
 
 
+def _differing_files(spark: SparkSession, files: list[str]) -> list[str]:
+    """One of ``files`` for each schema among them.
+
+    Tasks read the footers in parallel. A file on a storage that Arrow can't
+    open stands for itself, so Spark's reader judges it.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = []
+            for uri in batch.column("file").to_pylist():
+                try:
+                    storage, path = FileSystem.from_uri(uri)
+                    kinds.append(pq.read_schema(path, filesystem=storage).remove_metadata().to_string())
+                except (OSError, pa.ArrowException):
+                    kinds.append(uri)
+            yield batch.append_column("kind", pa.array(kinds, pa.string()))
+
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+    kinds = listed.mapInArrow(read, "file string, kind string").groupBy("kind").agg(F.min("file").alias("file"))
+    return [unquote(row.file) for row in kinds.collect()]
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, TABLE_FILES[name])
 
@@ -113,12 +151,32 @@ def read_snapshot(spark: SparkSession, root: str) -> StoredSnapshot:
     return StoredSnapshot(spark, root)
 
 
-def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Write one table of a new snapshot folder with its stored schema."""
-    declared = schemas.TABLES[name]
-    df.select([f.name for f in declared.fields]).write.mode("errorifexists").parquet(
-        table_path(root, name)
-    )
+def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write one table of a new snapshot folder with its stored schema; return what was written."""
+    declared, path = schemas.TABLES[name], table_path(root, name)
+    df.select([f.name for f in declared.fields]).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(declared).parquet(path)
+
+
+@contextmanager
+def new_snapshot(spark: SparkSession, out: str) -> Iterator[str]:
+    """An unfinished folder beside ``out`` for the tables of a new snapshot.
+
+    It gets the name ``out`` once the block has ended, so no reader sees half a
+    snapshot, and is removed if the block fails.
+    """
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target, made = files.Path(out), files.Path(f"{out.rstrip('/')}.unfinished-{uuid.uuid4().hex}")
+    storage = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if storage.exists(target):
+        raise FileExistsError(f"{out} already exists; a new snapshot needs a new folder")
+    try:
+        yield made.toString()
+        if not storage.rename(made, target):
+            raise OSError(f"{made} could not be renamed to {out}")
+    except Exception:
+        storage.delete(made, True)
+        raise
 
 
 # Reference SQL (DuckDB): the stored commits, unchanged.

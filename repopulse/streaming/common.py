@@ -10,8 +10,9 @@ current result is the highest version that finished writing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def stream_files(
@@ -68,6 +69,61 @@ def read_latest(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(out, versions[-1]))
 
 
+class BucketedTable:
+    """Tables in buckets, of which a batch rewrites only those that it changes.
+
+    ``write`` puts a batch's buckets in a folder of their own and then a list that
+    names the folder of every bucket's current rows. Readers follow the newest
+    complete list, so they see a batch as a whole or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self._lists = f"{self.folder}/_current"
+        self._written: list[int] = []
+
+    def places(self, before: int | None = None) -> dict[int, int]:
+        """The version that holds each bucket, as of the last batch or the last one ``before`` a batch."""
+        versions = [v for v in committed_versions(self.spark, self._lists) if before is None or v < before]
+        if not versions:
+            return {}
+        return {r.bucket: r.version for r in self.spark.read.parquet(version_path(self._lists, versions[-1])).collect()}
+
+    def read(self, table: str, schema: StructType, places: dict[int, int], buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of ``table``, or those of some ``buckets``, with the column ``bucket``."""
+        with_bucket = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        rows = self.spark.createDataFrame([], with_bucket)
+        for version in sorted(set(places.values())):
+            here = [b for b, v in places.items() if v == version and (buckets is None or b in buckets)]
+            if here:
+                found = self.spark.read.schema(with_bucket).parquet(f"{version_path(self.folder, version)}/{table}")
+                rows = rows.unionByName(found.where(F.col("bucket").isin(here)))
+        return rows
+
+    def write(self, version: int, tables: dict[str, DataFrame], buckets: list[int], keep: bool = False) -> None:
+        """Replace ``buckets`` of the ``tables`` (with the column ``bucket``) by their new rows.
+
+        The version is deleted some time after it has been replaced, unless ``keep`` is set.
+        """
+        before = self.places(before=version)
+        for name, rows in tables.items():
+            path = f"{version_path(self.folder, version)}/{name}"
+            rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        now = before | dict.fromkeys(buckets, version)
+        listed = self.spark.createDataFrame(list(now.items()), "bucket int, version int")
+        write_version(listed.coalesce(1), self._lists, version)
+        self._forget_unused({version, *before.values(), *now.values()})
+        if not keep:
+            self._written.append(version)
+
+    def _forget_unused(self, used: set[int]) -> None:
+        """Delete versions that this object wrote and that neither the last list nor the one before it names."""
+        for old in [v for v in self._written if v not in used]:
+            fs, path = _fs(self.spark, version_path(self.folder, old))
+            fs.delete(path, True)
+            self._written.remove(old)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` stream to process everything and stop."""
     query.awaitTermination()

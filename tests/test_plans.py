@@ -2,7 +2,9 @@
 
 from repopulse.functions.filters import ActivityFilter
 from repopulse.operators import members, projects, reports
-from repopulse.sources.snapshot import read_snapshot, read_table
+from repopulse.operators.normalize import normalize
+from repopulse.operators.upsert import upsert
+from repopulse.sources.snapshot import read_api_pages, read_snapshot, read_table
 
 
 def plan(df) -> str:
@@ -33,3 +35,11 @@ def test_reports_have_no_python_or_cartesian_steps(spark, sf001):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_a_small_fetch_does_not_shuffle_the_stored_table(spark, sf001):
+    stored = read_table(spark, sf001, "commits")
+    records = normalize(read_api_pages(spark, sf001), "commits")
+    text = plan(upsert(stored, records, "commits"))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    assert "hashpartitioning" not in text

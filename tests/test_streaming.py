@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import upsert as up
 from repopulse.operators.normalize import normalize
+from repopulse.sources.pages import records_so_far
 from repopulse.sources.snapshot import read_api_pages, read_table
 from repopulse.streaming import commit_upsert, daily, progress
-from repopulse.streaming.common import read_latest, run_until_caught_up
+from repopulse.streaming.common import BucketedTable, read_latest, run_until_caught_up
+from tests import golden
 from tests.compare import same_rows, spark_rows
+from tests.test_ingest import commit_record, pages_frame, response
 
 
 def _land(spark, sf001, landing):
@@ -38,6 +41,7 @@ def test_progress_and_upsert_survive_restart(spark, sf001, scratch):
     os.makedirs(landing)
     prog_out, prog_cp = os.path.join(scratch, "prog"), os.path.join(scratch, "prog-cp")
     work = os.path.join(scratch, "upsert")
+    stored = read_table(spark, sf001, "commits")
 
     def copy(i):
         src = [f for f in os.listdir(parts[i]) if f.endswith(".parquet")][0]
@@ -46,23 +50,47 @@ def test_progress_and_upsert_survive_restart(spark, sf001, scratch):
 
     copy(0)
     run_until_caught_up(progress.start_fetch_progress(spark, landing, prog_out, prog_cp))
-    run_until_caught_up(commit_upsert.start_commit_upsert(spark, landing, work))
+    run_until_caught_up(commit_upsert.start_commit_upsert(spark, landing, work, stored))
     copy(1)
     copy(2)
     # Restart both streams from their checkpoints with the remaining files.
     run_until_caught_up(progress.start_fetch_progress(spark, landing, prog_out, prog_cp))
-    run_until_caught_up(commit_upsert.start_commit_upsert(spark, landing, work))
+    run_until_caught_up(commit_upsert.start_commit_upsert(spark, landing, work, stored))
 
     pages = read_api_pages(spark, sf001)
     got = read_latest(spark, prog_out, progress.PROGRESS_SCHEMA)
     assert same_rows(spark_rows(got), spark_rows(progress.fetch_progress(pages)))
 
-    stored = read_table(spark, sf001, "commits")
-    table = commit_upsert.current_commit_table(spark, stored, work)
+    table = commit_upsert.current_commit_table(spark, work)
     want = up.upsert(stored, normalize(pages, "commits"), "commits")
     assert same_rows(spark_rows(table), spark_rows(want))
 
 
+def test_the_table_is_current_after_every_batch(spark, scratch):
+    """A later response to a page takes its earlier records back; buckets of other projects stay where they are."""
+    stored, landing, work = golden.snapshot(spark).commits, os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    os.makedirs(landing)
+    batches = [
+        [response("commits", 1, 1, [commit_record(1), commit_record(2)], seconds=2)],
+        [response("commits", 2, 1, None, status=500, seconds=3), response("commits", 2, 1, [commit_record(3)], attempt=2, seconds=4)],
+        [response("commits", 1, 1, [commit_record(2)], seconds=5), response("commits", 1, 2, [commit_record(4)], seconds=5)],
+        [response("commits", 1, 1, [commit_record(5)], seconds=1)],
+    ]
+    tables, seen = BucketedTable(spark, f"{work}/table"), []
+    places = []
+    for number, batch in enumerate(batches):
+        seen += batch
+        pages_frame(spark, batch).coalesce(1).write.parquet(os.path.join(scratch, f"batch{number}"))
+        (part,) = [f for f in os.listdir(os.path.join(scratch, f"batch{number}")) if f.endswith(".parquet")]
+        os.rename(os.path.join(scratch, f"batch{number}", part), os.path.join(landing, part))
+        run_until_caught_up(commit_upsert.start_commit_upsert(spark, landing, work, stored, buckets=4))
+        want = up.upsert(stored, normalize(pages_frame(spark, seen), "commits", records_so_far), "commits")
+        assert same_rows(spark_rows(commit_upsert.current_commit_table(spark, work)), spark_rows(want))
+        places.append(tables.places())
+    changed = [{b for b in now if now[b] != before[b]} for before, now in zip(places, places[1:], strict=False)]
+    assert [len(buckets) for buckets in changed] == [1, 1, 1] and changed[1] == changed[2]
+
+
 def test_daily_counts_match_batch(spark, sf001):
     got = daily.run_stream_commits_per_day(spark, sf001)
     want = daily.daily_counts(read_table(spark, sf001, "commits"))
