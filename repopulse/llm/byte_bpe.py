@@ -233,7 +233,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out
 
 
 def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """``doc_id``, the number of tokens and digests of the ids and of the decoded bytes.
+    """``doc_id``, the number of tokens, ``token_ids``, and digests of the ids and of the decoded bytes.
 
     ``ranks_path`` defaults to the multilingual ranks in the folder TOKENIZER_DIR.
     One Python step encodes and decodes, so a task holds the tables once.
@@ -248,6 +248,7 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return both.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "token_ids",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -255,4 +256,4 @@ def round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 def run_byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``folder``, encoded whole and decoded again."""
-    return round_trip(read_documents(spark, folder))
+    return round_trip(read_documents(spark, folder)).drop("token_ids")

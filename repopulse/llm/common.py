@@ -1,11 +1,10 @@
-"""Reading the text tables and staging intermediate tables on shared storage."""
+"""Reading the text tables, and expressions on texts and ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.session import fresh_dir
 
 #: The ASCII white space that separates words, as a character class and as characters.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -17,17 +16,6 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    This cuts the lineage: later steps read files that every executor sees, so
-    a lost executor costs its own tasks and nothing before them.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or a longer name if ``df`` has a column of that name already."""
     taken = {c.lower() for c in df.columns}

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from repopulse.llm.common import BLANKS, free_name, id_key, read_documents, staged
+from repopulse.llm.common import BLANKS, free_name, id_key, read_documents
 from repopulse.llm.sorted_runs import SortedRuns, in_batches
+from repopulse.session import staged
 
 LEAST_CHARS = 10
 BATCHES = 4

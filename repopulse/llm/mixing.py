@@ -2,14 +2,16 @@
 
 Every source gets a target number of words. A document's expected number of
 copies is its source's target over its source's size; its whole part is taken
-at once. The rest is a fraction, and fractions are rounded in pairs: one
-document passes words to the other, at random but fair odds, until one of them
-is taken whole or not at all. No pairing changes the words expected from a
-source, so its total stays on target, and each document keeps its odds.
+at once. The rest is a fraction, and fractions are rounded by passing words on:
+the largest document of a group takes the words it lacks from the smaller ones, or
+gives them those it has, at random but fair odds, so that it is taken whole or not
+at all. Then the next largest does. No step changes the words expected from a
+source, and each document keeps its odds.
 
-The pairing runs as a reduction tree: groups of a few hundred documents of one
-source leave one fraction each, which meet in groups again, until one is left
-per source. That last document is taken in part, cut after the words missing.
+This runs as a reduction tree: groups of a few hundred documents of one source
+leave one fraction each, mostly of a small document, which meet in groups again,
+until one is left per source. A fair draw rounds it, so a source misses its target
+by less than that document. Texts are always taken whole.
 
 Defined results: a null text has size 0 and is taken 0 times; a null source is
 a source of its own, last in order; rows equal in id, source and size get the
@@ -20,18 +22,22 @@ so reruns agree whatever the partitioning.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repopulse.llm.common import free_name, id_key, read_documents, staged, word_count
+from repopulse.llm.common import free_name, id_key, read_documents, word_count
+from repopulse.session import staged
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2.0
 GROUP = 256
+#: A share so near to 0 or 1 differs from it by rounding errors only.
+CLOSED = 1e-9
 OPEN = "source string, doc_id long, size long, rows long, whole long, part double, node long"
 
 
@@ -61,32 +67,29 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return level.select("source", "source_size", "n_units", target.alias("target"))
 
 
-def _pair_up(group: pd.DataFrame) -> Iterator[tuple]:
-    """Round the fractions of one group in pairs; yields each document, the last perhaps still open."""
-    rows = sorted(group.itertuples(index=False), key=lambda r: (r.doc_id, r.size))
-    draw = random.Random(f"{rows[0].node} {rows[0].doc_id} {rows[-1].doc_id} {len(rows)}").random
-    held, words = None, 0.0
-    for row in rows:
-        mass, most = row.size * row.rows, row.part * row.size * row.rows
-        if held is None:
-            held, words = row, most
+def _settle(words: np.ndarray, most: np.ndarray, draw: Callable[[], float]) -> np.ndarray:
+    """Words taken of each document, of ``most`` in descending order: all or none, but for one document at most."""
+    words = words.astype(float)
+    for k in range(len(words)):
+        own, rest = words[k], words[k + 1 :]
+        space = most[k + 1 :] - rest
+        gain, loss = min(most[k] - own, rest.sum()), min(own, space.sum())
+        if gain <= 0 or loss <= 0:
             continue
-        full = held.size * held.rows
-        give, take = min(full - words, most), min(words, mass - most)
-        if draw() * (give + take) < take:
-            words, most = words + give, most - give
+        if draw() * (gain + loss) < loss:
+            words[k], words[k + 1 :] = own + gain, rest - rest * (gain / rest.sum())
         else:
-            words, most = words - take, most + take
-        closed = [(held, words, full), (row, most, mass)]
-        closed.sort(key=lambda x: min(x[1], x[2] - x[1]))
-        (done, done_words, done_full), (held, words, _) = closed
-        yield done, round(done_words / done_full)
-    yield held, words / (held.size * held.rows)
+            words[k], words[k + 1 :] = own - loss, rest + space * (loss / space.sum())
+    return words
 
 
 def _round_groups(group: pd.DataFrame) -> pd.DataFrame:
-    done = [(*row[:4], row.whole, part, row.node) for row, part in _pair_up(group)]
-    return pd.DataFrame(done, columns=list(group.columns))
+    group = group.assign(mass=group["size"] * group["rows"]).sort_values(["mass", "doc_id"], ascending=[False, True])
+    most = group.pop("mass").to_numpy(float)
+    first, last = group.iloc[0], group.iloc[-1]
+    draw = random.Random(f"{first.node} {first.doc_id} {last.doc_id} {len(group)}").random
+    part = _settle(group["part"].to_numpy() * most, most, draw) / most
+    return group.assign(part=np.where(np.abs(part - part.round()) < CLOSED, part.round(), part))
 
 
 def copies(units: DataFrame) -> DataFrame:
@@ -114,7 +117,8 @@ def copies(units: DataFrame) -> DataFrame:
         level = level.where(is_open).withColumn("node", F.floor(F.col("node") / GROUP).cast("long"))
         widest = -(-widest // GROUP)
     closed = closed.unionAll(level)
-    taken = F.col("whole") * F.col("size") + F.round(F.col("part") * F.col("size")).cast("long")
+    drawn = F.pmod(F.xxhash64("doc_id", "size", F.lit("last")), F.lit(1 << 20)) / (1 << 20)
+    taken = (F.col("whole") + (F.col("part") > drawn).cast("long")) * F.col("size")
     return closed.select("source", "doc_id", "size", "rows", taken.alias("taken")).join(
         targets.select(F.col("source").alias("_source"), "source_size", "target"),
         F.col("source").eqNullSafe(F.col("_source")),
@@ -130,42 +134,21 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     return copies(units).select(known, "source", "size", "source_size", "target", "taken", each).drop("_row")
 
 
-def _leading_words(text: Column, count: Column) -> Column:
-    """``text`` up to its ``count``-th word, blanks between words as they are."""
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, counts: pd.Series) -> pd.Series:
-        from re import finditer
-
-        def one(value: str, n: int) -> str:
-            ends = (m.end() for m in finditer(r"[^\x20\x09-\x0D]+", value))
-            return value[: next(end for k, end in enumerate(ends, 1) if k == n)]
-
-        return pd.Series([one(text, n) for text, n in zip(texts, counts, strict=True)], dtype=object)
-
-    return cut(text, count)
-
-
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixture itself: ``docs`` with each row as often as it is taken, the last of a source in part."""
-    size, taken = free_name(docs, "_size"), free_name(docs, "_taken")
-    plan = plan_mix(docs).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), F.col("taken").alias(taken)
-    ).where(F.col(taken) > 0).distinct()
+    """The mixture itself: ``docs`` with each row as often as it is taken."""
+    size, times = free_name(docs, "_size"), free_name(docs, "_times")
+    plan = plan_mix(docs).where("taken > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"),
+        (F.col("taken") / F.col("size")).cast("int").alias(times),
+    ).distinct()
     rows = docs.withColumn(size, word_count(F.col("text")))
     same = (
         rows["doc_id"].eqNullSafe(plan["_id"])
         & rows["source"].eqNullSafe(plan["_source"])
         & (rows[size] == plan["_words"])
     )
-    chosen = rows.join(plan, same).select(*docs.columns, size, taken)
-    whole = F.floor(F.try_divide(F.col(taken), F.col(size))).cast("int")
-    repeated = chosen.where(F.col(taken) >= F.col(size)).withColumn(
-        taken, F.explode(F.array_repeat(F.lit(0), whole))
-    )
-    rest = F.try_mod(F.col(taken), F.col(size))
-    cut = chosen.where(rest > 0).withColumn("text", _leading_words(F.col("text"), rest))
-    return repeated.select(*docs.columns).unionAll(cut.select(*docs.columns))
+    chosen = rows.join(plan, same).select(*docs.columns, times)
+    return chosen.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*docs.columns)
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,16 @@ in a place with the probability Jaccard similarity of the documents.
 Documents with the same words are one node. Nodes that share a band of the
 signature are first compared, on their whole texts, with one node of the band,
 which joins a large group of copies at a comparison per copy and band. Where the
-others of a band are still in several classes, they get a longer signature of one bit a
-place. These are compared in blocks, and then the texts of nodes in different
-classes whose bits differ little. Many documents that share a passage share
-bands too; blocks rule out their pairs without making a row for each.
+others of a band are still in several classes, they are compared in blocks that
+carry their shingles. A longer signature of one bit a place rules out most pairs,
+the others are compared exactly, and a block returns only links that join classes
+it held apart. So many documents that share a passage, and with it their bands,
+make no row for each pair.
 
 Defined results: texts without a word are alike to nothing; texts of fewer
-than five words have one shingle; rows with one id are one document; a null id
-counts as the smallest; an empty table gives an empty result.
+than five words have one shingle; if ids repeat or are null, rows are numbered
+first, so rows of one id are documents of their own and may be in different
+classes; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.common import id_key, read_documents, staged
-from repopulse.llm.components import components
+from repopulse.llm.common import free_name, id_key, read_documents
+from repopulse.operators.components import components
+from repopulse.session import staged
 
 WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -39,8 +42,8 @@ PLACES = BANDS * ROWS
 #: Length of the signature of bits, and the most bits that may differ before texts are compared:
 #: at the least similarity 205 differ on average, and over 256 in one of 10,000 pairs.
 BITS, MOST_DIFFERING = 2_048, 256
-#: Nodes of a band that one step compares with as many others.
-BLOCK = 256
+#: Most nodes and bytes of shingles of a band that one step compares with as many others.
+BLOCK, BLOCK_BYTES = 2_048, 16_000_000
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -142,50 +145,70 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
-    """(node, bands, sketch) for every row of ``texts`` (node, text, bands): a bit for each place of a long signature."""
+    """(node, bands, sketch, grams, counts) for every row of ``texts`` (node, text, bands).
+
+    The sketch has a bit for each place of a long signature; ``counts`` is null if every shingle occurs once.
+    """
     place = np.arange(BITS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signed = (signature(*shingles(text)[:2], BITS) for text in batch.column("text").to_pylist())
-            bits = [np.packbits(_scramble(owners + place) >> np.uint64(63) > 0).tobytes() for owners in signed]
-            columns = [batch.column("node"), batch.column("bands"), pa.array(bits, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "bands", "sketch"])
+            bits, hashes, counts = [], [], []
+            for text in batch.column("text").to_pylist():
+                grams, weights, _ = shingles(text)
+                bits.append(np.packbits(_scramble(signature(grams, weights, BITS) + place) >> np.uint64(63) > 0).tobytes())
+                hashes.append(grams.tobytes())
+                counts.append(weights.astype(np.int32).tobytes() if weights.max() > 1 else None)
+            columns = [batch.column("node"), batch.column("bands"), *[pa.array(c, pa.binary()) for c in (bits, hashes, counts)]]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "bands", "sketch", "grams", "counts"])
 
-    return texts.select("node", "text", "bands").mapInArrow(sketch, "node long, bands array<long>, sketch binary")
+    schema = "node long, bands array<long>, sketch binary, grams binary, counts binary"
+    return texts.select("node", "text", "bands").mapInArrow(sketch, schema)
 
 
-def _close(nodes: pa.Table) -> pa.RecordBatch:
-    """The nodes (a, b) of two blocks that are in different classes and whose bits differ little.
+def _joining(nodes: pa.Table) -> pa.RecordBatch:
+    """Links (a, b) between nodes of two blocks that are alike and were in classes still apart.
 
-    A pair that shares several bands is given in the first of them only.
+    A pair that shares several bands is compared in the first of them only.
     """
     node, kind, own, low, high = (nodes.column(c).to_numpy() for c in ("node", "class", "own", "low", "high"))
-    words = np.frombuffer(b"".join(nodes.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1).T
-    one, two = own == low, own == high
-    differing = np.bitwise_count(words[:, one, None] ^ words[:, None, two]).sum(0, dtype=np.uint16)
-    once = (low[0] < high[0]) | (node[one][:, None] < node[two])
-    i, j = np.nonzero((differing <= MOST_DIFFERING) & (kind[one][:, None] != kind[two]) & once)
-    i, j = np.flatnonzero(one)[i], np.flatnonzero(two)[j]
+    sketches = np.frombuffer(b"".join(nodes.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
     bands = nodes.column("bands").combine_chunks().flatten().to_numpy().reshape(len(node), BANDS)
-    shared = (bands[i] == bands[j]).argmax(1)
-    new = bands[i, shared] == nodes.column("band")[0].as_py()
-    return pa.RecordBatch.from_arrays([pa.array(node[i[new]]), pa.array(node[j[new]])], names=["a", "b"])
-
-
-def _apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every pair (a, b) of nodes that share a band of ``placed`` (band, node, class), are in
-    different classes and have sketches that differ little."""
-    several = placed.groupBy("band").agg(
-        F.min("class").alias("least"), F.max("class").alias("greatest"), F.ceil(F.count("*") / BLOCK).alias("blocks")
-    )
-    open_bands = staged(placed.join(several.where("least < greatest").select("band", "blocks"), "band"), "open-bands")
+    band, kind, links = nodes.column("band")[0].as_py(), kind.copy(), []
+    two = np.flatnonzero(own == high)
+    grams, counts = nodes.column("grams"), nodes.column("counts")
+
+    def weighted(k: int) -> tuple[np.ndarray, np.ndarray]:
+        found, own_counts = np.frombuffer(grams[k].as_buffer(), np.uint64), counts[k].as_buffer()
+        return found, np.ones(len(found)) if own_counts is None else np.frombuffer(own_counts, np.int32).astype(float)
+
+    for i in np.flatnonzero(own == low):
+        others = two[kind[two] != kind[i]]
+        if low[0] == high[0]:
+            others = others[node[others] > node[i]]
+        others = others[np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.uint16) <= MOST_DIFFERING]
+        others = others[bands[i][(bands[others] == bands[i]).argmax(1)] == band]
+        mine = weighted(i) if len(others) else None
+        for j in others:
+            if kind[i] != kind[j] and similarity(mine, weighted(j)) >= LEAST_SIMILARITY:
+                links.append((node[i], node[j]))
+                kind[kind == kind[j]] = kind[i]
+    ends = zip(*links, strict=True) if links else ([], [])
+    return pa.RecordBatch.from_arrays([pa.array(end, pa.int64()) for end in ends], names=["a", "b"])
+
+
+def _blockwise(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that join the classes of alike nodes that share a band of ``placed`` (band, node, class)."""
+    several = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
+    open_bands = staged(placed.join(several.where("least < greatest").select("band"), "band"), "open-bands")
     sketches = staged(_sketched(texts.join(open_bands.select("node").distinct(), "node", "left_semi")), "sketches")
-    rows = open_bands.join(sketches, "node")
-    own = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    weighed = open_bands.join(sketches.select("node", F.length("grams").alias("bytes")), "node")
+    most = F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)
+    sized = staged(weighed.groupBy("band").agg(F.ceil(most).alias("blocks")), "band-sizes")
+    rows = open_bands.join(sized, "band").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    met = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     key = ["band", "low", "high"]
-    dealt = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class", "bands", "sketch")
+    dealt = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # the last two blocks, which may go on
@@ -194,16 +217,17 @@ def _apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
             keys = np.stack([rows.column(name).to_numpy() for name in key])
             starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
             for start, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                yield _close(rows.slice(start, end - start))
+                yield _joining(rows.slice(start, end - start))
             held = rows.slice(starts[-1]).to_batches()
         if held:
-            yield _close(pa.Table.from_batches(held))
+            yield _joining(pa.Table.from_batches(held))
 
-    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
+    together = dealt.join(sketches, "node").repartition(*key).sortWithinPartitions(*key)
+    return together.mapInArrow(compare, "a long, b long")
 
 
 def classes(docs: DataFrame) -> DataFrame:
-    """(id, class_id, node) for every row of ``docs``; a class is named by its smallest id."""
+    """(id, class_id, node) for every row of ``docs``, whose ids are unique; a class is named by its smallest id."""
     signed = staged(_signed(docs.select(id_key(F.col("doc_id")).alias("id"), "text")), "signatures")
     worded = signed.where("words is not null")
     nodes = staged(worded.groupBy("words").agg(F.min("id").alias("node")), "nodes")
@@ -220,9 +244,9 @@ def classes(docs: DataFrame) -> DataFrame:
     joined = components(links)
     others = with_head.select("band", "node")  # each has been compared with its band's head
     placed = others.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
-    pairs = staged(_apart(placed, texts), "pairs")
+    joining = _blockwise(placed, texts)
     stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    joined = components(stars.unionAll(_alike(pairs, texts)))
+    joined = components(stars.unionAll(joining))
     named = nodes.join(joined, "node", "left").select(
         "words", F.col("node").alias("node"), F.coalesce("component", "node").alias("class_id")
     )
@@ -230,14 +254,26 @@ def classes(docs: DataFrame) -> DataFrame:
     return result.select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("node", "id").alias("node"))
 
 
+def _numbered(docs: DataFrame, number: str) -> DataFrame:
+    """``docs`` with unique numbers: the ids or, if any repeats or is null, numbers given to the rows."""
+    if docs.where("doc_id is null").isEmpty() and docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn(number, F.col("doc_id").cast("long"))
+    return staged(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names their class."""
-    kept = classes(docs).where("id = class_id").select(F.col("id").alias("_kept_id")).distinct()
-    return docs.join(kept, id_key(docs["doc_id"]) == kept["_kept_id"], "left_semi")
+    """One row of ``docs`` of each class: that of the smallest id, if ids are unique."""
+    number = free_name(docs, "_number")
+    rows = _numbered(docs, number)
+    kept = classes(rows.select(F.col(number).alias("doc_id"), "text")).where("id = class_id")
+    return rows.join(kept.select(F.col("id").alias(number)), number, "left_semi").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of ``folder`` with its class of near duplicates and whether it is the one kept."""
-    found = classes(read_documents(spark, folder))
-    known = F.nullif(F.col("id"), id_key(F.lit(None)))
-    return found.select(known.alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+    """Every document of ``folder`` with its class of near duplicates, named by an id in it, and whether it is the one kept."""
+    docs = _numbered(read_documents(spark, folder).select("doc_id", "text"), "_number")
+    found = classes(docs.select(F.col("_number").alias("doc_id"), "text"))
+    ids = docs.select(F.col("_number").alias("id"), "doc_id")
+    named = found.join(ids, "id").select("doc_id", "id", F.col("class_id").alias("_class"))
+    heads = named.where("id = _class").select("_class", F.col("doc_id").alias("class_id"))
+    return named.join(heads, "_class").select("doc_id", "class_id", (F.col("id") == F.col("_class")).alias("kept"))

@@ -58,7 +58,7 @@ class Threshold:
 
 
 THRESHOLDS = (
-    Threshold("n_words", least=10, most=10_000_000),
+    Threshold("n_words", least=10),
     Threshold("mean_word_chars", least=2, most=20),
     Threshold("symbols_per_word", most=0.1),
     Threshold("stop_word_share", least=0.02, where="stop_words_expected"),

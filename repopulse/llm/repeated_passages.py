@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.common import id_key, read_documents, staged
+from repopulse.llm.common import id_key, read_documents
 from repopulse.llm.sorted_runs import SortedRuns, in_batches
+from repopulse.session import staged
 
 LENGTH = 400
 BATCHES = 4
@@ -90,26 +91,29 @@ def _suffixes(docs: DataFrame, length: int) -> DataFrame:
                 for row, text in zip(part.column("row").to_pylist(), part.column("text").to_pylist(), strict=True):
                     raw = (text or "").encode()
                     anchors, first, last = anchored(raw, length)
-                    columns.append((np.full(len(first), row, np.int64), anchors, first, last))
+                    columns.append((np.full(len(first), row, np.int64), anchors, first.astype(np.int32), last.astype(np.int32)))
                     ends = zip(first.tolist(), last.tolist(), strict=True)
-                    bodies += [xxhash.xxh3_128_digest(raw[a : b + length]) for a, b in ends]
+                    bodies += [xxhash.xxh3_64_intdigest(raw[a : b + length]) for a, b in ends]
                 merged = [pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)]
                 names = ["row", "anchor", "first", "last", "body"]
-                yield pa.RecordBatch.from_arrays([*merged, pa.array(bodies, pa.binary())], names=names)
+                yield pa.RecordBatch.from_arrays([*merged, pa.array(np.array(bodies, np.uint64).view(np.int64))], names=names)
 
-    return docs.mapInArrow(index, "row long, anchor long, first long, last long, body binary")
+    return docs.mapInArrow(index, "row long, anchor long, first int, last int, body long")
 
 
 def _repeated_anchors(suffixes: DataFrame, batches: int) -> DataFrame:
     """The anchors that occur twice or more, within a batch or between a batch and the index."""
-    levels = SortedRuns(suffixes.sparkSession, "anchor", "anchor long")
+    levels = SortedRuns(suffixes.sparkSession, "anchor", "anchor long, n long")
     found = suffixes.sparkSession.createDataFrame([], "anchor long")
     for batch in in_batches(suffixes.select("row", "anchor"), "row", batches):
-        sorted_in = staged(batch.groupBy("anchor").agg(F.count("*").alias("n")), "batch-anchors")
-        found = found.unionAll(sorted_in.where("n > 1").select("anchor"))
-        for level in levels.tables():
-            found = found.unionAll(staged(sorted_in.join(level, "anchor", "left_semi").select("anchor"), "matches"))
-        levels.add(sorted_in.select("anchor"))
+        levels.merge()
+        earlier = levels.tables()
+        sorted_in = levels.append(batch.groupBy("anchor").agg(F.count("*").alias("n")))
+        matches = sorted_in.where("n > 1").select("anchor")
+        for level in earlier:
+            matches = matches.unionAll(sorted_in.join(level, "anchor", "left_semi").select("anchor"))
+        found = found.unionAll(staged(matches, "matches"))
+    levels.drop_all()
     return found.distinct()
 
 
@@ -135,12 +139,13 @@ def _single_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFram
                         at = np.flatnonzero(dealt == k)
                         packed = strings[at].tobytes(), at.astype(np.int32).tobytes()
                         rows.append((p["anchor"], int(k), p["body"], *packed))
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=["anchor", "slice", "body", "strings", "places"])
 
-    schema = "anchor long, slice long, body binary, strings binary, places binary"
-    return docs.join(asked, "row").select("text", "asked").mapInArrow(cut, schema)
+    schema = "anchor long, slice long, body long, strings binary, places binary"
+    wanted_docs = docs.join(staged(wanted.select("row").distinct(), "wanted-rows"), "row", "left_semi")
+    return wanted_docs.join(asked, "row").select("text", "asked").mapInArrow(cut, schema)
 
 
 def _common_places(strings: DataFrame) -> DataFrame:
@@ -177,7 +182,7 @@ def _common_places(strings: DataFrame) -> DataFrame:
             yield judge(pa.Table.from_batches(held))
 
     together = strings.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
-    found = together.mapInArrow(compare, "anchor long, body binary, places array<long>")
+    found = together.mapInArrow(compare, "anchor long, body long, places array<long>")
     return found.where("size(places) > 0").groupBy("anchor", "body").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 

@@ -38,35 +38,61 @@ class SortedRuns:
         self.spark, self.key, self.columns = spark, key, columns
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
+        self._paths: dict[str, str] = {}
 
     def _write(self, rows: DataFrame) -> str:
-        name = f"sorted_run_{uuid.uuid4().hex}"
+        name, path = f"sorted_run_{uuid.uuid4().hex}", fresh_dir(self.spark, "sorted-run")
         placed = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
-        placed.option("path", fresh_dir(self.spark, "sorted-run")).saveAsTable(name)
+        placed.option("path", path).saveAsTable(name)
+        self._paths[name] = path
         return name
 
+    def _drop(self, names: list[str]) -> None:
+        """Drop runs that this object wrote, with their files."""
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            self.spark.sql(f"DROP TABLE {name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def tables(self) -> list[DataFrame]:
         return [self.spark.table(name) for level in self.levels for name in level]
 
     def add(self, batch: DataFrame) -> None:
         """Store the rows of ``batch``, one per key, whose key no run holds yet."""
+        self.merge()
         new = batch
         for run in self.tables():
             new = new.join(run, self.key, "left_anti")
-        self._place(self._write(new), 0)
+        self.append(new)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a run, whether or not other runs hold their keys; return the stored rows.
 
-    def _place(self, name: str, level: int) -> None:
-        if level == len(self.levels):
+        They can be read until the next call of ``merge``.
+        """
+        if not self.levels:
             self.levels.append([])
-        self.levels[level].append(name)
-        if len(self.levels[level]) > FAN_IN:
-            merged, self.levels[level] = self.levels[level], []
-            rows = self.spark.table(merged[0])
-            for other in merged[1:]:
-                rows = rows.unionAll(self.spark.table(other))
-            self._place(self._write(rows), level + 1)
-            for old in merged:
-                self.spark.sql(f"DROP TABLE {old}")
+        name = self._write(rows)
+        self.levels[0].append(name)
+        return self.spark.table(name)
+
+    def merge(self) -> None:
+        """Merge the runs of every level that has too many into one of the next level."""
+        for level, names in enumerate(self.levels):
+            if len(names) > FAN_IN:
+                rows = self.spark.table(names[0])
+                for other in names[1:]:
+                    rows = rows.unionAll(self.spark.table(other))
+                if level + 1 == len(self.levels):
+                    self.levels.append([])
+                self.levels[level + 1].append(self._write(rows))
+                self.levels[level] = []
+                self._drop(names)
+
+    def drop_all(self) -> None:
+        """Delete every run; nothing read from them may still be needed."""
+        self._drop([name for level in self.levels for name in level])
+        self.levels = []
 
     def rows(self) -> DataFrame:
         """Every stored row."""

@@ -25,8 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.common import id_key, staged
-from repopulse.llm.components import components
+from repopulse.llm.common import id_key
+from repopulse.operators.components import components
+from repopulse.session import staged
 
 LEAST_COSINE = 0.98
 SAMPLE = 20_000

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+
 from repopulse.llm import mixing
 
 
@@ -41,19 +43,33 @@ def test_targets_totals_and_limits(spark):
         size[r.source] += r.size
         taken[r.source] += r.taken
         target[r.source] = r.target
-        assert 0 <= r.taken <= 2 * r.size
+        assert r.taken in (0, r.size, 2 * r.size)
     want = brute_force_targets(size)
     for source in size:
         assert abs(target[source] - want[source]) < 1e-6 * max(1, want[source])
-        assert abs(taken[source] - target[source]) <= 2, source
+        largest = max(r.size for r in rows if r.source == source)
+        assert abs(taken[source] - target[source]) <= largest, source
     again = mixing.plan_mix(docs.repartition(7)).collect()
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_fractions_are_rounded_fairly():
+    """Each document is taken as often as its share says, and one at most stays open."""
+    most = np.array([20_000, 900, 300, 300, 40, 3, 1, 1.0])
+    share, draw, runs = 0.3, random.Random(4).random, 4_000
+    taken = np.array([mixing._settle(share * most, most, draw) for _ in range(runs)])
+    assert np.allclose(taken.sum(1), share * most.sum())
+    parts = taken / most
+    assert (np.count_nonzero((parts > 1e-9) & (parts < 1 - 1e-9), axis=1) <= 1).all()
+    assert np.abs(parts.mean(0) - share).max() < 0.03
+
+
 def test_mixture_holds_the_planned_words(spark):
     docs = make_docs(spark)
     planned = sum(r.taken for r in mixing.plan_mix(docs).collect())
     out = mixing.mix(docs)
     assert out.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in out.collect()) == planned
+    texts = [r.text for r in out.collect()]
+    assert sum(len(text.split()) for text in texts) == planned
+    assert set(texts) <= {r.text for r in docs.collect()}, "every text is whole"
     assert mixing.mix(docs.limit(0)).collect() == []

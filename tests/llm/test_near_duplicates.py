@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from repopulse.llm import near_duplicates as nd
-from repopulse.llm.components import components
+from repopulse.operators.components import components
 
 
 def weighted(text):
@@ -82,3 +82,22 @@ def test_documents_that_share_a_passage_stay_apart(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row.id: row.class_id for row in nd.classes(docs).collect()}
     assert found == {n: n for n in range(300)} | {300: 5, 301: 299}
+
+
+def test_a_block_returns_joining_links_only(spark):
+    """Texts of similarity 0.786, just too low: pairs grow with the square of the texts, links do not."""
+    passage = [f"shared{i}" for i in range(92)]
+    texts = [" ".join(passage + [f"own{n}x{i}" for i in range(12)]) for n in range(400)]
+    assert 0.78 < nd.similarity(nd.shingles(texts[0])[:2], nd.shingles(texts[1])[:2]) < 0.8
+    texts += [f"{texts[7]} {tail}" for tail in ("a", "b", "c")]
+    bands = [(n, text, [0] * nd.BANDS) for n, text in enumerate(texts)]
+    made = spark.createDataFrame(bands, "node long, text string, bands array<long>")
+    placed = made.selectExpr("0L as band", "node", "node as class")
+    links = sorted(tuple(sorted(row)) for row in nd._blockwise(placed, made).collect())
+    assert len(links) == 3 and {a for link in links for a in link} == {7, 400, 401, 402}
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    words = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, words), (None, words), (None, "other words here"), (5, "x"), (5, "y")], "doc_id long, text string")
+    assert sorted(row.text for row in nd.keep_one_of_each(docs).collect()) == ["other words here", words, "x", "y"]
