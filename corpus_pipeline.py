@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm import byte_bpe, line_dedup, mixing, near_duplicates, quality_rules
-from repopulse.llm.common import read_documents, staged
+from repopulse.llm.common import read_documents
+from repopulse.session import staged
 
 
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -39,8 +40,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without the lines that a document of smaller id holds."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    return _recounted(kept, docs.columns) if set(docs.columns) <= set(kept.columns) else kept
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("_row")
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others))
+    return _recounted(kept.select("_row.*", "text"), docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,11 +52,11 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as their source's target asks for."""
-    return _recounted(mixing.mix(docs), docs.columns)
+    return mixing.mix(docs)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of every document's ids and decoded bytes."""
+    """Every document's token ids (little-endian unsigned 32-bit integers), their number and digests."""
     return byte_bpe.round_trip(docs)
 
 
