@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 
 from repopulse.operators.normalize import normalize_commits
 from repopulse.operators.upsert import upsert
@@ -57,8 +59,6 @@ def test_a_failed_refresh_leaves_the_totals(spark, scratch):
     stored, folder = snapshot(spark).commits, os.path.join(scratch, "rollup")
     rollup.save_totals(rollup.daily_totals(stored), folder)
     broken = pages_frame(spark, [response("commits", 1, 1, None, status=502)])
-    try:
+    with pytest.raises(Exception, match="never reached an empty page"):
         rollup.refresh_totals(stored, broken, folder)
-    except Exception as error:
-        assert "never reached an empty page" in str(error)
     assert same_rows(spark_rows(rollup.saved_totals(spark, folder)), spark_rows(rollup.daily_totals(stored)))
