@@ -6,6 +6,9 @@ blocks of about an hour, eight of which make a larger block, and so on. Commits
 are summed per project, block and author once for every size. The time of a merge
 request then is a few whole blocks of each size, at most seven at either end, and
 parts of the two smallest blocks at its ends, whose commits are compared one by one.
+
+Requests have many more blocks than Spark expects from the size of their table, so
+the joins with commits are merge joins: a broadcast could fill the memory of the driver.
 """
 
 from __future__ import annotations
@@ -63,12 +66,12 @@ def merge_request_drift(merge_requests: DataFrame, commits: DataFrame) -> DataFr
     )
     found = ["project_id", "iid", "author_name", *SUMS]
     whole = open_times.select("project_id", "iid", F.inline(_whole_blocks(F.col("start"), F.col("end"))))
-    inside = whole.join(blocks, ["project_id", "size", "block"]).select(*found)
+    inside = whole.hint("merge").join(blocks, ["project_id", "size", "block"]).select(*found)
 
     smallest = lambda at: F.when(F.pmod(at, F.lit(1 << SIZES[0])) != 0, F.shiftright(at, SIZES[0]))
     edges = F.array_compact(F.array_distinct(F.array(smallest(F.col("start")), smallest(F.col("end")))))
     partly = open_times.select("*", F.explode(edges).alias("block"))
-    at_edges = partly.join(moments.withColumn("block", F.shiftright("at", SIZES[0])), ["project_id", "block"])
+    at_edges = partly.hint("merge").join(moments.withColumn("block", F.shiftright("at", SIZES[0])), ["project_id", "block"])
     at_edges = at_edges.where("at >= start and at < end").select(*found)
 
     totals = inside.unionByName(at_edges).groupBy("project_id", "iid").agg(

@@ -1,7 +1,7 @@
 """Physical plans: filters reach the scan, reports stay on the JVM, no cross products."""
 
 from repopulse.functions.filters import ActivityFilter
-from repopulse.operators import members, projects, reports
+from repopulse.operators import drift, members, projects, reports
 from repopulse.operators.normalize import normalize
 from repopulse.operators.upsert import upsert
 from repopulse.sources.snapshot import read_api_pages, read_snapshot, read_table
@@ -43,3 +43,8 @@ def test_a_small_fetch_does_not_shuffle_the_stored_table(spark, sf001):
     text = plan(upsert(stored, records, "commits"))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
     assert "hashpartitioning" not in text
+
+
+def test_drift_never_broadcasts_the_blocks_of_requests(spark, sf001):
+    text = plan(drift.run_merge_request_drift(spark, sf001))
+    assert "Generate inline" in text and "BroadcastExchange" not in text
