@@ -8,7 +8,8 @@ work with others who connect many projects so score high.
 
 People are never paired with each other. A step sums over the links of projects
 and then over those of people; sums are partial before each shuffle, so a project
-with very many people is no burden to one task.
+with very many people is no burden to one task. Each step joins all scores anew, so
+the joins are merge joins: broadcasts would send every score through the driver each time.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def central_people(links: DataFrame, accuracy: float = 0.0005) -> DataFrame:
 
     def step(per_unit: DataFrame, of: str, to: str) -> DataFrame:
         flow = OWN + PASSED_ON * F.sum(F.col("weight") * F.col("per_unit"))
-        return links.join(per_unit, of).groupBy(to).agg((flow / F.sum("weight")).alias("per_unit"))
+        return links.join(per_unit.hint("merge"), of).groupBy(to).agg((flow / F.sum("weight")).alias("per_unit"))
 
     left = PASSED_ON ** (2 * STEPS)
     people = staged(links.groupBy("person").agg((1 / F.sum("weight")).alias("per_unit")), "scores")
@@ -48,13 +49,13 @@ def central_people(links: DataFrame, accuracy: float = 0.0005) -> DataFrame:
         moved = staged(moved, "scores")
         change = F.max(F.abs(F.col("per_unit") - F.col("before")))
         before = people.withColumnRenamed("per_unit", "before")
-        last = moved.join(before, "person").agg(change.alias("change"), F.min("per_unit").alias("least")).first()
+        last = moved.join(before.hint("merge"), "person").agg(change.alias("change"), F.min("per_unit").alias("least")).first()
         people = moved
         if last.change is None or last.change * left / (1 - left) <= accuracy * last.least:
             break
     totals = links.groupBy("person").agg(F.count("*").alias("projects"), F.sum("weight").alias("contributions"))
     score = (F.col("per_unit") * F.col("contributions")).alias("score")
-    return totals.join(people, "person").select("person", "projects", "contributions", score)
+    return totals.join(people.hint("merge"), "person").select("person", "projects", "contributions", score)
 
 
 def contribution_links(snapshot: StoredSnapshot) -> DataFrame:

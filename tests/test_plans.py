@@ -1,7 +1,7 @@
 """Physical plans: filters reach the scan, reports stay on the JVM, no cross products."""
 
 from repopulse.functions.filters import ActivityFilter
-from repopulse.operators import drift, members, projects, reports
+from repopulse.operators import centrality, drift, members, projects, reports
 from repopulse.operators.normalize import normalize
 from repopulse.operators.upsert import upsert
 from repopulse.sources.snapshot import read_api_pages, read_snapshot, read_table
@@ -48,3 +48,17 @@ def test_a_small_fetch_does_not_shuffle_the_stored_table(spark, sf001):
 def test_drift_never_broadcasts_the_blocks_of_requests(spark, sf001):
     text = plan(drift.run_merge_request_drift(spark, sf001))
     assert "Generate inline" in text and "BroadcastExchange" not in text
+
+
+def test_central_people_never_broadcasts_scores(spark, monkeypatch):
+    plans, write = [], centrality.staged
+
+    def staged(df, purpose):
+        plans.append(plan(df))
+        return write(df, purpose)
+
+    monkeypatch.setattr(centrality, "staged", staged)
+    links = spark.createDataFrame([("a", 1, 2), ("b", 1, 1), ("b", 2, 3)], "person string, project_id long, weight long")
+    plans.append(plan(centrality.central_people(links)))
+    assert sum("SortMergeJoin" in text for text in plans) >= 2
+    assert not any("BroadcastExchange" in text for text in plans)
