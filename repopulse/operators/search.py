@@ -17,27 +17,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.text import terms
-from repopulse.session import fresh_dir
+from repopulse.session import fresh_dir, staged
 from repopulse.sources.snapshot import read_table
 
 K1, B = 1.2, 0.75
 SEARCHES = ("login timeout", "Revert: migration", "merge request search")
 
 
+def sorted_postings(documents: DataFrame) -> DataFrame:
+    """How many ``times`` each term occurs in each of ``documents`` (project_id, sha, terms), sorted by term.
+
+    Terms are shuffled once: the ranges that sort them also bring equal ones together.
+    """
+    found = documents.select("project_id", "sha", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+    order = ["term", "project_id", "sha"]
+    postings = found.repartitionByRange(*order).groupBy(*order, "length").agg(F.count("*").alias("times"))
+    return postings.sortWithinPartitions(*order).select("term", "project_id", "sha", "length", "times")
+
+
 def build_index(commits: DataFrame, folder: str) -> None:
     """Write an index of the messages of ``commits`` to the new ``folder``.
 
     Every commit counts as a document; a null message is one without terms.
     """
     spark = commits.sparkSession
-    documents = commits.select("project_id", "sha", terms("message").alias("terms"))
-    found = documents.select("project_id", "sha", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-    postings = found.groupBy("term", "project_id", "sha", "length").agg(F.count("*").alias("times"))
-    order = ["term", "project_id", "sha"]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/postings")
+    documents = staged(commits.select("project_id", "sha", terms("message").alias("terms")), "message-terms")
+    sorted_postings(documents).write.parquet(f"{folder}/postings")
     stored = spark.read.parquet(f"{folder}/postings")
     stored.groupBy("term").agg(F.count("*").alias("holders")).write.parquet(f"{folder}/terms")
-    lengths = stored.groupBy("project_id", "sha").agg(F.first("length").alias("length"))
+    with_terms = documents.select("project_id", "sha", F.size("terms").alias("length")).where("length > 0")
+    lengths = with_terms.groupBy("project_id", "sha").agg(F.first("length").alias("length"))
     counted = lengths.select("length", F.lit(0).alias("one")).unionAll(commits.select(F.lit(0), F.lit(1)))
     sums = [F.coalesce(F.sum(column), F.lit(0)).alias(name) for column, name in (("length", "all_terms"), ("one", "documents"))]
     counted.agg(*sums).write.parquet(f"{folder}/size")

@@ -1,7 +1,7 @@
 """Physical plans: filters reach the scan, reports stay on the JVM, no cross products."""
 
 from repopulse.functions.filters import ActivityFilter
-from repopulse.operators import centrality, drift, members, projects, reports
+from repopulse.operators import centrality, drift, members, projects, reports, search
 from repopulse.operators.normalize import normalize
 from repopulse.operators.upsert import upsert
 from repopulse.sources.snapshot import read_api_pages, read_snapshot, read_table
@@ -62,3 +62,10 @@ def test_central_people_never_broadcasts_scores(spark, monkeypatch):
     plans.append(plan(centrality.central_people(links)))
     assert sum("SortMergeJoin" in text for text in plans) >= 2
     assert not any("BroadcastExchange" in text for text in plans)
+
+
+def test_indexing_messages_shuffles_terms_once(spark):
+    documents = spark.createDataFrame([(1, "a", ["fix", "the", "fix"])], "project_id long, sha string, terms array<string>")
+    postings = search.sorted_postings(documents)
+    assert plan(postings).count("Exchange ") == 1
+    assert [tuple(row) for row in postings.collect()] == [("fix", 1, "a", 3, 2), ("the", 1, "a", 3, 1)]
