@@ -97,14 +97,18 @@ def replay_transport(saved: DataFrame, fetch_id: int = 1, close_lists: bool = Fa
     """Answer each request with its latest good response in ``saved``.
 
     A page never recorded gets no answer or, with ``close_lists``, an empty
-    array, as the service gives past the end of a list.
+    array, as the service gives past the end of a list. The responses to replay
+    are picked once; a call then reads them and shuffles only those it asks for.
     """
-    good = pg.used_responses(saved.where(_is_good())).select(_list_key().alias("list"), "page", "body")
+    used = pg.used_responses(saved.where(_is_good()))
+    good = staged(used.select(_list_key().alias("list"), "page", "body"), "recorded-responses")
     missing = ("[]", 200) if close_lists else (None, NO_ANSWER)
 
     def answer(requests: DataFrame) -> DataFrame:
         asked = requests.withColumn("list", _list_key())
-        return asked.join(good, ["list", "page"], "left").select(
+        wanted = F.broadcast(asked.select("list", "page").distinct())
+        found = good.join(wanted, ["list", "page"], "left_semi").hint("merge")  # bodies stay off the driver
+        return asked.join(found, ["list", "page"], "left").select(
             F.lit(fetch_id).cast("bigint").alias("fetch_id"),
             "resource",
             "project_id",

@@ -4,6 +4,7 @@ from repopulse.functions.filters import ActivityFilter
 from repopulse.operators import centrality, drift, members, projects, reports, search
 from repopulse.operators.normalize import normalize
 from repopulse.operators.upsert import upsert
+from repopulse.sources import fetch
 from repopulse.sources.snapshot import read_api_pages, read_snapshot, read_table
 
 
@@ -69,3 +70,11 @@ def test_indexing_messages_shuffles_terms_once(spark):
     postings = search.sorted_postings(documents)
     assert plan(postings).count("Exchange ") == 1
     assert [tuple(row) for row in postings.collect()] == [("fix", 1, "a", 3, 2), ("the", 1, "a", 3, 1)]
+
+
+def test_a_replayed_request_does_not_pick_all_recorded_responses_anew(spark, sf001):
+    answer = fetch.replay_transport(read_api_pages(spark, sf001))
+    requests = spark.createDataFrame([("projects", None, "", "", 1)], "resource string, project_id long, path string, query string, page int")
+    answers = answer(requests)
+    assert "max_by" not in plan(answers)
+    assert [row.status for row in answers.collect()] == [200]
