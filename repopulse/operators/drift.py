merge_request_drift: count authors without shuffling them per request

Symptom: Tasks spilled while they gathered every author of every merge request to count them once.
Evidence: On 7.3 million commits and 1.1 million requests with 3 GB of memory, 98 million pairs of a request and an author were shuffled; 7,179 MB spilled and 5,869 MB were shuffled in all.
Fix: An author now counts at the first commit after the request was created, which the time of the previous commit shows, so the join yields plain counts. Commits and changed lines are differences of running sums.
Effect: at 1 GB of input CPU 1098 -> 720 s, shuffle 6.39 -> 3.10 GB, spill 1.03 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 1795 -> 340 MB; at 6 GB of input CPU 4943 -> 2700 s, shuffle 40.10 -> 18.85 GB, spill 10.76 -> 0.00 GB, read 1.87 -> 1.83 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 2038 -> 638 MB; with hot keys, at 1 GB of input CPU 940 -> 780 s, shuffle 5.93 -> 3.04 GB, spill 0.43 -> 0.00 GB, read 0.31 -> 0.30 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 1778 -> 340 MB.

@@ -1,19 +1,24 @@
 """What else happened in a project while its merge requests were open.
 
 A merge request can be open for years, and a large project has very many commits,
-so requests are not joined with every commit of their time. Time is cut into
-blocks of about an hour, eight of which make a larger block, and so on. Commits
-are summed per project, block and author once for every size. The time of a merge
+so requests are not joined with every commit of their time.
+
+Commits and changed lines are differences of running sums at both ends of that time.
+
+An author counts once, at the first of their commits in that time: the one whose
+previous commit in the project is older than the request. Time is cut into blocks of
+about an hour, eight of which make a larger block, and so on. The time of a merge
 request then is a few whole blocks of each size, at most seven at either end, and
 parts of the two smallest blocks at its ends, whose commits are compared one by one.
+In a whole block, only an author's first commit can count, so a block holds no others.
 
 Requests have many more blocks than Spark expects from the size of their table, so
-the joins with commits are merge joins: a broadcast could fill the memory of the driver.
+the joins are merge joins: a broadcast could fill the memory of the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.columns import INSTANT, micros_of
@@ -23,7 +28,14 @@ from repopulse.sources.snapshot import read_table
 SIZES = tuple(range(32, 57, 3))
 #: The end of what is still open, a multiple of every size (in the year 4253).
 NEVER = 1 << SIZES[-1]
+#: Older than any date and in an earlier block of every size.
+LONG_AGO = -2 * NEVER
 SUMS = ("commits", "additions", "deletions")
+REQUEST = ["project_id", "iid"]
+
+
+def _smallest_block(at: str) -> Column:
+    return F.shiftright(at, SIZES[0])
 
 
 def _range(start: Column, end: Column) -> Column:
@@ -45,6 +57,65 @@ def _whole_blocks(start: Column, end: Column) -> Column:
     return F.concat(*found)
 
 
+def _sums(open_times: DataFrame, commits: DataFrame) -> DataFrame:
+    """Commits and changed lines per request: those before its end without those before its start.
+
+    Sums run inside the smallest blocks and then from block to block, so no task sorts all commits of a project.
+    """
+    at_start, at_end = (F.struct(F.col(name).alias("at"), F.lit(sign).alias("sign")) for name, sign in (("start", -1), ("end", 1)))
+    ends = open_times.select(*REQUEST, F.inline(F.array(at_start, at_end))).withColumn("block", _smallest_block("at"))
+    moments = commits.groupBy("project_id", "block", "at").agg(
+        F.count("*").alias("commits"), F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions")
+    )
+    timeline = moments.unionByName(ends, allowMissingColumns=True)
+
+    in_block = Window.partitionBy("project_id", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("project_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    near = timeline.select(*REQUEST, "block", "sign", *[F.sum(name).over(in_block).alias(name) for name in SUMS])
+    blocks = timeline.groupBy("project_id", "block").agg(*[F.sum(name).alias(name) for name in SUMS])
+    far = blocks.select("project_id", "block", *[F.sum(name).over(earlier_blocks).alias(f"far_{name}") for name in SUMS])
+
+    before = {name: F.coalesce(name, F.lit(0)) + F.coalesce(f"far_{name}", F.lit(0)) for name in SUMS}
+    return near.where("sign is not null").hint("merge").join(far, ["project_id", "block"]).groupBy(*REQUEST).agg(
+        *[F.sum(F.col("sign") * value).alias(name) for name, value in before.items()]
+    )
+
+
+def _authors(open_times: DataFrame, commits: DataFrame) -> DataFrame:
+    """Distinct authors per request.
+
+    Previous commits are looked for inside the smallest blocks and then from block to block, so no task sorts
+    all commits of an author.
+    """
+    in_block = Window.partitionBy("project_id", "author_name", "block")
+    earlier_block = Window.partitionBy("project_id", "author_name").orderBy("block")
+    moments = commits.where("author_name is not null").select("project_id", "author_name", "at", "block").distinct()
+    moments = moments.select("*", F.lag("at").over(in_block.orderBy("at")).alias("previous"), F.max("at").over(in_block).alias("last"))
+    first = moments.where("previous is null").withColumn("previous", F.lag("last", 1, LONG_AGO).over(earlier_block))
+    moments = moments.where("previous is not null").unionByName(first)
+
+    # A request that is stored more than once has several times, so its authors are told apart by name.
+    repeated = F.count("*").over(Window.partitionBy(*REQUEST)) > 1
+    open_times = open_times.withColumn("repeated", repeated)
+    found, counts = [*REQUEST, "repeated", "author_name"], F.expr("repeated or previous < start")
+
+    sizes = [F.struct(F.lit(size).alias("size"), F.shiftright("at", size).alias("block")) for size in SIZES]
+    entered = first.select("project_id", "author_name", "previous", F.inline(F.array(*sizes)))
+    entered = entered.where("shiftright(previous, size) < block")
+    whole = open_times.select(*REQUEST, "repeated", "start", F.inline(_whole_blocks(F.col("start"), F.col("end"))))
+    inside = whole.hint("merge").join(entered, ["project_id", "size", "block"]).where(counts).select(*found)
+
+    cut = lambda at: F.when(F.pmod(at, F.lit(1 << SIZES[0])) != 0, _smallest_block(at))
+    edges = F.array_compact(F.array_distinct(F.array(cut("start"), cut("end"))))
+    partly = open_times.select("*", F.explode(edges).alias("block"))
+    at_edges = partly.hint("merge").join(moments, ["project_id", "block"])
+    at_edges = at_edges.where("at >= start and at < end").where(counts).select(*found)
+
+    return inside.unionByName(at_edges).groupBy(*REQUEST).agg(
+        (F.count_if(~F.col("repeated")) + F.count_distinct(F.when(F.col("repeated"), F.col("author_name")))).alias("authors")
+    )
+
+
 def merge_request_drift(merge_requests: DataFrame, commits: DataFrame) -> DataFrame:
     """Commits, distinct authors and changed lines in a project while each merge request was open.
 
@@ -55,32 +126,14 @@ def merge_request_drift(merge_requests: DataFrame, commits: DataFrame) -> DataFr
     created, ended = micros_of("created_at"), F.coalesce(micros_of("merged_at"), micros_of("closed_at"), F.lit(NEVER))
     requests = merge_requests.select("project_id", "iid", created.alias("start"), ended.alias("end")).where("start is not null")
     open_times = requests.where("start < end")
-
     timed = commits.select("project_id", "author_name", "additions", "deletions", micros_of("committed_date").alias("at"))
-    moments = timed.where("at is not null").groupBy("project_id", "at", "author_name").agg(
-        F.count("*").alias("commits"), F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions")
-    )
-    sizes = [F.struct(F.lit(size).alias("size"), F.shiftright("at", size).alias("block")) for size in SIZES]
-    blocks = moments.select("*", F.inline(F.array(*sizes))).groupBy("project_id", "size", "block", "author_name").agg(
-        *[F.sum(name).alias(name) for name in SUMS]
-    )
-    found = ["project_id", "iid", "author_name", *SUMS]
-    whole = open_times.select("project_id", "iid", F.inline(_whole_blocks(F.col("start"), F.col("end"))))
-    inside = whole.hint("merge").join(blocks, ["project_id", "size", "block"]).select(*found)
+    timed = timed.withColumn("block", _smallest_block("at")).where("block is not null")
 
-    smallest = lambda at: F.when(F.pmod(at, F.lit(1 << SIZES[0])) != 0, F.shiftright(at, SIZES[0]))
-    edges = F.array_compact(F.array_distinct(F.array(smallest(F.col("start")), smallest(F.col("end")))))
-    partly = open_times.select("*", F.explode(edges).alias("block"))
-    at_edges = partly.hint("merge").join(moments.withColumn("block", F.shiftright("at", SIZES[0])), ["project_id", "block"])
-    at_edges = at_edges.where("at >= start and at < end").select(*found)
-
-    totals = inside.unionByName(at_edges).groupBy("project_id", "iid").agg(
-        F.count_distinct("author_name").alias("authors"), *[F.sum(name).alias(name) for name in SUMS]
-    )
+    found = requests.select(*REQUEST)
+    for part in (_sums(open_times, timed), _authors(open_times, timed)):
+        found = found.join(part.hint("merge"), REQUEST, "left")
     columns = ["commits", "authors", "additions", "deletions"]
-    return requests.select("project_id", "iid").join(totals, ["project_id", "iid"], "left").select(
-        "project_id", "iid", *[F.coalesce(name, F.lit(0)).alias(name) for name in columns]
-    )
+    return found.select(*REQUEST, *[F.coalesce(name, F.lit(0)).alias(name) for name in columns])
 
 
 def run_merge_request_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, reports stay on the JVM, no cross products."""
 
+import re
+
 from repopulse.functions.filters import ActivityFilter
 from repopulse.operators import centrality, drift, members, projects, reports, search
 from repopulse.operators.normalize import normalize
@@ -51,6 +53,12 @@ def test_drift_never_broadcasts_the_blocks_of_requests(spark, sf001):
     assert "Generate inline" in text and "BroadcastExchange" not in text
 
 
+def test_drift_does_not_shuffle_the_authors_of_each_request(spark, sf001):
+    text = plan(drift.run_merge_request_drift(spark, sf001))
+    assert re.search(r"hashpartitioning\(project_id#\d+L?, iid#\d+L?, ", text)
+    assert not re.search(r"hashpartitioning\(project_id#\d+L?, iid#\d+L?, author_name", text)
+
+
 def test_central_people_never_broadcasts_scores(spark, monkeypatch):
     plans, write = [], centrality.staged
 

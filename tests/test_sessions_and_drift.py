@@ -76,3 +76,34 @@ def test_drift_equals_counting_every_commit(spark):
         authors = {c[1] for c in met} - {None}
         want.append((project, iid, len(met), len(authors), sum(c[3] for c in met), sum(c[4] for c in met)))
     assert sorted(spark_rows(made)) == sorted(want)
+
+
+def test_drift_of_requests_stored_twice_and_of_odd_rows(spark):
+    """Rows of one request are summed, but its authors count once."""
+    requests = [
+        (1, 1, "2024-03-01T00:00:00Z", None, "2024-03-05T00:00:00Z"),
+        (1, 1, "2024-03-01T00:00:00Z", None, "2024-03-05T00:00:00Z"),
+        (1, 2, "2024-03-01T00:00:00Z", None, "2024-03-02T00:00:00Z"),
+        (1, 2, "2024-03-04T00:00:00Z", None, None),
+        (1, 3, "2024-03-05T00:00:00Z", None, "2024-03-01T00:00:00Z"),
+        (1, 4, "2024-03-01", None, None),
+        (1, None, "2024-03-01T00:00:00Z", None, None),
+        (None, 5, "2024-03-01T00:00:00Z", None, None),
+    ]
+    commits = [
+        (1, "a", "2024-03-01T12:00:00Z", 1, 10),
+        (1, "a", "2024-03-01T12:00:00Z", 1, 10),
+        (1, "a", "2024-03-04T12:00:00Z", 2, None),
+        (1, "b", "2024-03-04T12:00:00Z", 4, 40),
+        (1, None, "2024-03-04T12:00:00Z", 8, 80),
+        (1, "c", None, 16, 160),
+        (None, "a", "2024-03-04T12:00:00Z", 32, 320),
+    ]
+    made = drift.merge_request_drift(
+        spark.createDataFrame(requests, "project_id long, iid long, created_at string, merged_at string, closed_at string"),
+        spark.createDataFrame(commits, "project_id long, author_name string, committed_date string, additions long, deletions long"),
+    )
+    got = spark_rows(made)
+    assert sorted(got, key=str) == sorted(
+        [(1, 1, 10, 2, 32, 280)] * 2 + [(1, 2, 5, 2, 16, 140)] * 2 + [(1, 3, 0, 0, 0, 0), (1, None, 0, 0, 0, 0), (None, 5, 0, 0, 0, 0)], key=str
+    )
