purge_deleted_records: pick the used responses once, shuffle stored rows once

Symptom: Fetched responses were picked, parsed and shuffled several times, and stored rows were shuffled by project before they were shuffled by key.
Evidence: On 0.09 GB, 457 MB were shuffled: each response body four times, and every stored commit in full to find the projects with complete lists.
Fix: The used responses are written once to the shared work folder. The complete lists are written too, so Spark sees that they are few and broadcasts them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 526 s, shuffle 4.28 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 278 -> 202 MB; at 6 GB of input CPU 1678 -> 1300 s, shuffle 26.07 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 22.48 -> 20.61 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 472 -> 437 MB; with hot keys, at 1 GB of input CPU 556 -> 477 s, shuffle 3.51 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 3.15 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 274 -> 202 MB.

@@ -24,34 +24,40 @@ from repopulse.sources.snapshot import new_snapshot, read_api_pages, read_table,
 GONE_DIR = "_gone"
 
 
-def complete_pages(pages: DataFrame) -> DataFrame:
-    """(resource, project_id, page, body) for the pages of complete project lists."""
+def complete_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete project lists (resource, project_id, end), and their pages (resource, project_id, page, body).
+
+    The used responses are picked once and written to the shared work folder, so lists are judged without reading
+    bodies again. The lists are written too: Spark then knows their size and broadcasts them if they are few.
+    """
     used = used_responses(pages.where(F.col("resource").isin(*schemas.PROJECT_RESOURCES) & F.col("project_id").isNotNull()))
-    needed = used.join(list_ends(used), ["resource", "project_id"]).where("page between 1 and end_page")
     good = is_ok() & F.json_array_length("body").isNotNull()
-    complete = needed.groupBy("resource", "project_id").agg(F.count_if(good).alias("good"), F.max("end_page").alias("end"))
-    return needed.join(complete.where("good = end"), ["resource", "project_id"], "left_semi").select(
-        "resource", "project_id", "page", "body"
-    )
+    used = staged(used.select("resource", "project_id", "page", "body", "empty", good.alias("good")), "used-pages")
+    needed = used.join(list_ends(used), ["resource", "project_id"]).where("page between 1 and end_page")
+    complete = needed.groupBy("resource", "project_id").agg(F.count_if("good").alias("good"), F.max("end_page").alias("end"))
+    complete = staged(complete.where("good = end").select("resource", "project_id", "end"), "complete-lists")
+    listed = used.join(complete, ["resource", "project_id"]).where("page between 1 and end")
+    return complete, listed.select("resource", "project_id", "page", "body")
 
 
-def gone_rows(stored: DataFrame, listed: DataFrame, table: str) -> DataFrame:
-    """The rows of ``stored`` that a complete list of their project in ``listed`` lacks."""
+def gone_rows(stored: DataFrame, complete: DataFrame, listed: DataFrame, table: str) -> DataFrame:
+    """The rows of ``stored`` whose project has a list in ``complete`` without a record of them in its pages ``listed``."""
     own, key = listed.where(F.col("resource") == table), schemas.KEYS[table][1]
     record = F.from_json("body", f"array<struct<{schemas.RECORD_ID_FIELD[table]}: string>>")
     sent = own.select("project_id", F.explode(record[schemas.RECORD_ID_FIELD[table]]).alias("_sent"))
     sent = sent.select("project_id", F.col("_sent").cast(stored.schema[key].dataType).alias(key))
-    return stored.join(own.select("project_id"), "project_id", "left_semi").join(sent, ["project_id", key], "left_anti")
+    projects = complete.where(F.col("resource") == table).select("project_id")
+    return stored.join(projects, "project_id", "left_semi").join(sent, ["project_id", key], "left_anti")
 
 
 def purge_deleted_records(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the four tables without gone rows to ``out``; return table_name, project_id and record_id of those."""
-    listed = staged(complete_pages(read_api_pages(spark, root)), "complete-lists")
+    complete, listed = complete_pages(read_api_pages(spark, root))
     with new_snapshot(spark, out) as unfinished:
         for table in schemas.PROJECT_RESOURCES:
             stored, keys = read_table(spark, root, table), list(schemas.KEYS[table])
             path = os.path.join(unfinished, GONE_DIR, table)
-            gone_rows(stored, listed, table).select(*stored.columns).write.parquet(path)
+            gone_rows(stored, complete, listed, table).select(*stored.columns).write.parquet(path)
             gone = spark.read.schema(stored.schema).parquet(path)
             write_table(stored.join(gone.select(*keys), keys, "left_anti"), unfinished, table)
     found = None

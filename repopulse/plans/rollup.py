@@ -75,7 +75,7 @@ def refresh_totals(stored: DataFrame, pages: DataFrame, folder: str) -> DataFram
     spark, keys = stored.sparkSession, list(schemas.KEYS["commits"])
     version = _version(spark, folder)
     fetched = stored_winners(normalize_commits(pages), "commits")
-    gone = gone_rows(stored, complete_pages(pages.where("resource = 'commits'")), "commits")
+    gone = gone_rows(stored, *complete_pages(pages.where("resource = 'commits'")), "commits")
     now = _counted(fetched, F.lit(1)).unionByName(_counted(gone, F.lit(0)))
     write_version(now, f"{folder}/touched", version + 1)
 

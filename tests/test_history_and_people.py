@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 
 from repopulse import schemas
 from repopulse.operators import history, people
 from repopulse.plans import purge
-from repopulse.sources.snapshot import Snapshot
+from repopulse.sources.snapshot import Snapshot, read_api_pages, read_table
 from tests import golden
 from tests.compare import assert_same
 
@@ -83,3 +84,24 @@ def test_purge_removes_only_what_complete_lists_lack(spark, scratch):
     left = spark.read.parquet(f"{out}/repo_members.parquet")
     assert left.count() == len(golden.MEMBERS) - 2
     assert spark.read.parquet(f"{out}/{purge.GONE_DIR}/issues").count() == 2
+
+
+def test_purge_shuffles_stored_rows_once_and_never_whole_responses_again(spark, sf001):
+    complete, listed = purge.complete_pages(read_api_pages(spark, sf001))
+    assert "aggregate" not in listed._jdf.queryExecution().optimizedPlan().toString().lower()
+    gone = purge.gone_rows(read_table(spark, sf001, "commits"), complete, listed, "commits")
+    text = gone._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(project_id#\d+L?, \d+\)", text)
+
+
+def test_purge_with_null_keys_repeated_rows_and_no_responses(spark):
+    """Rows without a project stay; stored copies are gone together; a list sent twice counts once."""
+    at = dt.datetime(2027, 1, 1)
+    sent = json.dumps([{"id": 1}, {"id": None}, {}])
+    log = [(1, 1, sent), (1, 1, sent), (1, 2, "[]"), (None, 1, "[]"), (2, 1, None)]
+    pages = spark.createDataFrame([(1, "members", project, page, 1, 200, at, body) for project, page, body in log], schemas.API_PAGES)
+    members = [(1, 1), (1, 2), (1, 2), (1, None), (None, 3), (2, 4)]
+    stored = spark.createDataFrame(members, "project_id long, user_id long")
+    gone = lambda pages: sorted(map(tuple, purge.gone_rows(stored, *purge.complete_pages(pages), "members").collect()), key=str)
+    assert gone(pages) == [(1, 2), (1, 2), (1, None)]
+    assert gone(pages.where("false")) == []
