nightly_sync: read fetched pages by resource, shuffle their bodies once

Symptom: The sync picked the used responses twice, read all staged pages again for each of the five tables, and read all responses three times to list the unused ones.
Evidence: On 0.10 GB, 403 MB were shuffled, and the step that parses commits read all 17,672 pages to use 6,230.
Fix: Used responses and list ends are written once before pages are checked. Checked pages lie in a folder for each resource, and the responses behind the quarantine list are summed up once.
Effect: at 1 GB of input CPU 746 -> 706 s, shuffle 3.76 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.19 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2450 -> 2108 s, shuffle 24.43 -> 18.11 GB, spill 0.00 -> 0.00 GB, read 29.83 -> 19.20 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 437 -> 489 MB.

@@ -37,8 +37,9 @@ FETCH_COUNTS_DIR = "_fetch_counts"
 
 
 def stage_pages(pages: DataFrame) -> DataFrame:
-    """Validate pages and write the used responses to the shared work folder."""
-    return staged(pg.decoded_pages(pages).select(*[f.name for f in schemas.API_PAGES.fields]), "sync-pages")
+    """Validate pages and write the used responses to the shared work folder, apart for each resource."""
+    used = pg.decoded_pages(pages, keep=lambda df: staged(df, "sync-responses"))
+    return staged(used.select(*[f.name for f in schemas.API_PAGES.fields]), "sync-pages", by="resource")
 
 
 def nightly_sync(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -38,15 +38,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}{sep}{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
+    With ``by``, rows lie in a folder for each value of that column, so a step that filters by it reads no others.
+
     This cuts the lineage: later steps read files that every executor sees, so
     a lost executor costs its own tasks and nothing before them.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def local_session(master: str = "local[*]", app: str = "repopulse") -> SparkSession:

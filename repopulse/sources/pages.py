@@ -27,11 +27,14 @@ any action over decoded records fails instead of returning partial data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from repopulse import schemas
+from repopulse.session import staged
 
 LIST_KEY = ("resource", "project_id", "page")
 
@@ -82,20 +85,23 @@ def list_ends(used: DataFrame) -> DataFrame:
     )
 
 
-def decoded_pages(pages: DataFrame, resources=None, strict: bool = True) -> DataFrame:
+def decoded_pages(
+    pages: DataFrame, resources=None, strict: bool = True, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Used responses of pages up to each list's end, failing on broken lists.
 
     With ``strict=False`` (a fetch still in progress) nothing fails: failed
     responses are skipped and a list without an empty page yet keeps all the
-    pages seen so far.
+    pages seen so far. ``keep`` can write the used responses and the ends of
+    lists and read them back, so that bodies are shuffled only once.
     """
     if resources is not None:
         pages = pages.where(F.col("resource").isin(list(resources)))
     if not strict:
         pages = pages.where(is_ok("status"))
-    used = used_responses(pages)
-    ends = list_ends(used).select(
-        F.col("resource").alias("_r"), F.col("project_id").alias("_p"), "end_page"
+    used = keep(used_responses(pages))
+    ends = keep(
+        list_ends(used).select(F.col("resource").alias("_r"), F.col("project_id").alias("_p"), "end_page")
     )
     joined = used.join(ends, _same_list(used, ends), "left")
     if not strict:
@@ -199,8 +205,10 @@ def quarantine_bad_responses(pages: DataFrame) -> DataFrame:
     ``error``: a non-2xx response that is not the one used for its page;
     ``superseded``: a 2xx response replaced by a later one for the same page;
     ``duplicate``: the used response itself, when it was logged more than once.
+
+    The distinct responses are written first, so bodies are read only once.
     """
-    resp = distinct_responses(pages)
+    resp = staged(distinct_responses(pages), "distinct-responses")
     order = F.struct("fetched_at", "fetch_id", "attempt", "status", "digest")
     used = resp.groupBy(*LIST_KEY).agg(F.max(order).alias("_used"), F.max_by("empty", order).alias("_empty"))
     ends = used.groupBy("resource", "project_id").agg(

@@ -182,6 +182,28 @@ def test_sync_twice_gives_identical_tables(spark, scratch):
         sync.nightly_sync(spark, root, root)
 
 
+def test_sync_reads_only_the_pages_of_a_resource(spark):
+    pages = sync.stage_pages(pages_frame(spark, [
+        response("projects", None, 1, [{"id": 1, "name": "alpha"}]),
+        response("projects", None, 2, [], seconds=1),
+        response("commits", 1, 1, [commit_record(1)], seconds=2),
+        response("commits", 1, 2, [], seconds=3),
+    ]))
+    commits = pages.where("resource = 'commits'")
+    assert pages.columns == schemas.API_PAGES.names
+    assert "PartitionFilters: [isnotnull(resource" in commits._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.project_id, r.page) for r in commits.collect()) == [(1, 1), (1, 2)]
+    assert [r.project_id for r in pages.where("resource = 'projects'").collect()] == [None, None]
+
+
+def test_sync_without_responses_keeps_every_row(spark, scratch):
+    root, out = os.path.join(scratch, "stored"), os.path.join(scratch, "new")
+    _write_snapshot(spark, golden.snapshot(spark), root, [])
+    sync.nightly_sync(spark, root, out)
+    for t in schemas.TABLE_ORDER:
+        assert sorted(map(str, read_table(spark, out, t).collect())) == sorted(map(str, read_table(spark, root, t).collect()))
+
+
 def test_export_round_trip_keeps_nulls_and_order(spark, scratch):
     snap = golden.snapshot(spark)
     out = os.path.join(scratch, "export")
